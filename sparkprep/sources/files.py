@@ -83,7 +83,12 @@ def write_dataset(
     if fmt in ("json", "csv"):
         writer = writer.options(**_TEXT_OPTIONS)
     if fmt == "csv":
-        writer = writer.option("escape", '"').option("header", True)
+        writer = (
+            writer.option("escape", '"')
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     for k, v in options.items():
         writer = writer.option(k, v)
     if partition_by:

@@ -39,3 +39,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme included)."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p))
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder into place; fails if ``dst`` exists."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(dst)
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
