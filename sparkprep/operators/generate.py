@@ -4,7 +4,7 @@ Series are built with ``spark.range`` (parallel, no array in one task) where
 the length can grow, and with ``sequence``/``explode`` per row where each row
 only expands into a bounded run (days of a calendar range, marks of a
 duration).  A dense entity-by-day grid is produced by expanding each entity
-row into its days, so it needs no join and no shuffle.
+row into its days (and labels), so it needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -83,16 +83,9 @@ def expand_days(entities: DataFrame, start: dt.date | str, end: dt.date | str, n
     )
 
 
-def grid(*dims: DataFrame) -> DataFrame:
-    """Cartesian product of dimension frames, the first one largest.
-
-    Every dimension after the first must be small and of known size (labels,
-    days); those sides are broadcast so the large side is never shuffled.
-    """
-    out = dims[0]
-    for d in dims[1:]:
-        out = out.crossJoin(F.broadcast(d))
-    return out
+def expand_labels(rows: DataFrame, values: list[str], name: str = "col_name") -> DataFrame:
+    """Every row repeated once per label of a fixed list (a per-row generator)."""
+    return rows.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
 
 
 def synthetic_panel(
@@ -141,12 +134,10 @@ def long_grid_panel(
     """The long form of the panel: entity x day x label with a digit each.
 
     Kept for jobs that want the long grid itself (counts per day, pivots);
-    the label dimension is bounded and broadcast.
+    days and labels are generated per entity row, with no join.
     """
     ids = spark.range(1, n_entities + 1).select(F.col("id").cast("int").alias("client_id"))
-    days = expand_days(ids, start, end)
-    labs = spark.createDataFrame([(lab,) for lab in attribute_labels], "col_name string")
-    g = grid(days, labs)
+    g = expand_labels(expand_days(ids, start, end), list(attribute_labels))
     return g.withColumn(
         "val",
         (hashed_int(seed, F.col("client_id"), F.date_format("calendar_date", "yyyy-MM-dd"), F.col("col_name")) % 10).cast("int"),

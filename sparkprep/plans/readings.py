@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from sparkprep.functions.hashing import random_digit
 from sparkprep.functions.temporal import strip_space
-from sparkprep.operators.generate import expand_days, labels, text_order
+from sparkprep.operators.generate import expand_days, expand_labels, labels, text_order
 from sparkprep.operators.reshape import first_by_order, order_key, pivot_wide
-from sparkprep.session import prepare, read_table
+from sparkprep.session import new_run_dir, prepare, read_table
+from sparkprep.sources.files import write_then_read
 
 PANEL_START = dt.date(2024, 1, 1)
 PANEL_END = dt.date(2024, 3, 24)
@@ -215,13 +216,24 @@ def hashed_random_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_join_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client of the readings x every panel day x every panel label.
 
-    Clients come from a distinct over the readings; days are generated per
-    client row and the 20 labels are a fixed, broadcast dimension.
+    Clients come from a distinct over the readings; days and labels are
+    generated per client row, so the grid needs no join and its output keeps
+    the client partitioning.
     """
     clients = _readings(spark, data_dir).select("client_id").where(F.col("client_id").isNotNull()).distinct()
     days = expand_days(clients, PANEL_START, PANEL_END)
-    labs = spark.createDataFrame([(lab,) for lab in PANEL_LABELS], "col_name string")
-    return days.crossJoin(F.broadcast(labs)).select("client_id", "calendar_date", "col_name")
+    return expand_labels(days, PANEL_LABELS).select("client_id", "calendar_date", "col_name")
+
+
+def json_roundtrip_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings written as JSON lines to a new folder and read back.
+
+    Timestamps are written with six fraction digits and read with the
+    table's own schema, so microseconds, dates, nulls and text survive.
+    The write is a map-only job; the read is a plain file scan.
+    """
+    readings = _readings(spark, data_dir)
+    return write_then_read(readings, new_run_dir(spark, "readings_json"), "json", readings.schema)
 
 
 def attribute_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,3 +313,4 @@ ATTRIBUTE_LABELS_SQL = (
     "WHERE regexp_full_match(a, 'col_[0-9]+'))) t(k)"
 )
 REPARTITION_READINGS_SQL = "SELECT * FROM client_readings"
+JSON_ROUNDTRIP_LOSSLESS_SQL = "SELECT * FROM client_readings"
