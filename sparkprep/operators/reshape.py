@@ -8,7 +8,10 @@ time and, for numeric values, plans two aggregations.
 
 ``first_by_order`` keeps one row per key by an explicit ordering (``min`` of
 a struct), which is deterministic and combines partially before the
-shuffle, so a hot key never gathers all its rows in one task.
+shuffle, so a hot key never gathers all its rows in one task.  A struct
+buffer needs sort-based aggregation; when the order is one time column with
+the value as tie-break, ``earliest_value`` gives the same answer with two
+hash aggregations on fixed-width buffers, which is about twice as fast.
 """
 
 from __future__ import annotations
@@ -59,6 +62,30 @@ def first_by_order(
     return agg.select(*keys, *[F.col(f"_first.v.{v}").alias(v) for v in values])
 
 
+def earliest_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    value_name: str = "first_val",
+    time_name: str = "first_at",
+) -> DataFrame:
+    """One row per key: ``value`` of the row with the smallest ``time``.
+
+    Rows with equal ``time`` give their smallest value (nulls last); rows
+    with a null ``time`` come last.  Step one reduces every (key, time) to
+    its smallest value; the keys of that step include the time, so even a
+    very hot key is spread over many tasks.  Step two picks per key the
+    value at the smallest time with ``min_by``, combined partially on the
+    map side.  Both steps are hash aggregations.
+    """
+    t, v = F.col(time), F.col(value)
+    per_time = df.groupBy(*keys, time).agg(F.min(v).alias("_v"))
+    earliest = F.min(t)
+    chosen = F.when(earliest.isNull(), F.min(F.when(t.isNull(), F.col("_v")))).otherwise(F.min_by("_v", t))
+    return per_time.groupBy(*keys).agg(chosen.alias(value_name), earliest.alias(time_name))
+
+
 def pivot_wide(
     df: DataFrame,
     keys: Sequence[str],

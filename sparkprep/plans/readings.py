@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions.hashing import random_digit
 from sparkprep.functions.temporal import strip_space
 from sparkprep.operators.generate import expand_days, expand_labels, labels, text_order
-from sparkprep.operators.reshape import first_by_order, order_key, pivot_wide
+from sparkprep.operators.reshape import earliest_value, pivot_wide
 from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources.files import write_then_read
 
@@ -49,27 +49,23 @@ def counted_readings(readings: DataFrame, panel_labels: list[str] = PANEL_LABELS
     )
 
 
-EARLIEST = [("recorded_at", "asc_nulls_last"), ("val", "asc_nulls_last")]
-
-
 def first_readings(readings: DataFrame) -> DataFrame:
     """One row per cell: the earliest recorded reading (ties: smallest value)."""
-    firsts = first_by_order(counted_readings(readings), CELL, EARLIEST, ["val", "recorded_at"])
-    return firsts.select(*CELL, F.col("val").alias("first_val"), F.col("recorded_at").alias("first_at"))
+    return earliest_value(counted_readings(readings), CELL, "recorded_at", "val")
 
 
 def daily_panel(readings: DataFrame, panel_labels: list[str] = PANEL_LABELS) -> DataFrame:
     """Long to wide: per client and day, each attribute's earliest reading.
 
-    One aggregation keyed by (client, day) with one ``min(struct)`` per label;
-    no separate per-cell pass and no label discovery job.
+    The earliest reading per cell comes from two hash aggregations; the
+    pivot is then one more hash aggregation keyed by (client, day) with one
+    conditional ``max`` per label (a cell holds one value by then), and no
+    label discovery job.
     """
-    r = counted_readings(readings, panel_labels)
-    wide = pivot_wide(
-        r, ["client_id", "calendar_date"], "attribute", text_order(panel_labels),
-        value="val", agg="first", order=EARLIEST,
+    firsts = earliest_value(counted_readings(readings, panel_labels), CELL, "recorded_at", "val")
+    return pivot_wide(
+        firsts, ["client_id", "calendar_date"], "attribute", text_order(panel_labels), value="first_val", agg="max"
     )
-    return wide
 
 
 def dense_panel(readings: DataFrame, start=PANEL_START, end=PANEL_END, panel_labels: list[str] = PANEL_LABELS) -> DataFrame:
@@ -135,7 +131,7 @@ def drop_duplicate_cells(readings: DataFrame) -> DataFrame:
     cols = ["client_id", "calendar_date", "attribute", "val", "recorded_at"]
     norm = normalise_attribute(readings)
     keyed = norm.where(F.col("calendar_date").isNotNull() & F.col("attribute").isNotNull())
-    kept = first_by_order(keyed, CELL, EARLIEST, ["val", "recorded_at"]).select(*cols)
+    kept = earliest_value(keyed, CELL, "recorded_at", "val", "val", "recorded_at").select(*cols)
     loose = readings.where(F.col("calendar_date").isNull() | F.col("attribute").isNull()).select(*cols).distinct()
     return kept.unionByName(loose)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plan_text import physical_plan
-from sparkprep.operators.reshape import deduplicate, first_by_order, join_on_keys, pivot_wide
+from sparkprep.operators.reshape import deduplicate, earliest_value, first_by_order, join_on_keys, pivot_wide
 
 
 @pytest.fixture(scope="module")
@@ -108,3 +108,26 @@ def test_first_by_order_nulls_last(spark):
     df = spark.createDataFrame([(1, None, 9), (1, 5, 3), (2, None, 4)], "k int, o int, v int")
     out = first_by_order(df, ["k"], [("o", "asc_nulls_last")], ["v", "o"])
     assert {r.k: (r.v, r.o) for r in out.collect()} == {1: (3, 5), 2: (4, None)}
+
+
+def test_earliest_value_ties_and_null_times(spark):
+    rows = [
+        ("a", 2, 7), ("a", 1, None), ("a", 1, 5), ("a", 1, 3),  # tie at time 1: smallest value wins
+        ("b", 1, None),                                          # the earliest value is null
+        ("c", None, 4), ("c", None, 2), ("c", 9, None),          # null times come last
+        ("d", None, 6), ("d", None, 1),                          # only null times
+    ]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    out = earliest_value(df, ["k"], "t", "v")
+    got = {r.k: (r.first_val, r.first_at) for r in out.collect()}
+    assert got == {"a": (3, 1), "b": (None, 1), "c": (None, 9), "d": (1, None)}
+    plan = physical_plan(out)
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_earliest_value_equals_first_by_order(spark):
+    rows = [(k % 7, (i * 31) % 11, (i * 17) % 5 if i % 9 else None) for i, k in enumerate(range(300))]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    a = earliest_value(df, ["k"], "t", "v")
+    b = first_by_order(df, ["k"], [("t", "asc_nulls_last"), ("v", "asc_nulls_last")], ["v", "t"])
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
