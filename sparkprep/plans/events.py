@@ -136,6 +136,72 @@ def dedup_upsert(spark: SparkSession, lines: DataFrame, table_root: str) -> Data
     return spark.read.parquet(table_root).select(*UPSERT_COLUMNS)
 
 
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """Per landed file: landing time, line count and two content hashes.
+
+    Each hash folds (line number, text) of every line, so a file with the
+    same lines in the same places gets the same fingerprint whatever its
+    name.  Both are plain aggregates (xor and sum of hashes), combined on the
+    map side; no file's lines are ever gathered in one place.
+    """
+    return lines.groupBy("file_path").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.bit_xor(F.xxhash64("line_no", "body")).alias("_h1"),
+        F.sum(F.hash("line_no", "body").cast("bigint")).alias("_h2"),
+    )
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Per landed file: the first-landed file with the same lines, and whether this is a copy.
+
+    Files are grouped by fingerprint (file-level rows only, so the grouping
+    is as small as the file list); the original of a group is the file that
+    landed first, ties broken by path.
+    """
+    fp = file_fingerprints(lines)
+    key = ["n_lines", "_h1", "_h2"]
+    groups = fp.groupBy(*key).agg(
+        F.min(F.struct("landed_at", "file_path")).getField("file_path").alias("original_file"),
+        F.count(F.lit(1)).alias("n_copies"),
+    )
+    out = fp.join(groups, key)
+    return out.select(
+        "file_path", "landed_at", "n_lines", "original_file",
+        (F.col("file_path") != F.col("original_file")).alias("is_redelivery"), "n_copies",
+    )
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Landed lines that cannot become an event, with the reason.
+
+    ``unparsable``: the text is not a JSON object; ``missing_event_id``: it
+    parses but has no integer ``event_id``.  A projection and a filter, no
+    shuffle.
+    """
+    schema = f"{EVENT_FIELDS}, _corrupt_record string"
+    e = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = lines.select("file_path", "line_no", "landed_at", "body", e.alias("e"))
+    reason = F.when(F.col("e").isNull() | F.col("e._corrupt_record").isNotNull(), F.lit("unparsable")).when(
+        F.col("e.event_id").isNull(), F.lit("missing_event_id")
+    )
+    return parsed.select("file_path", "line_no", "landed_at", "body", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def events_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file's lines under another name."""
+    prepare(spark)
+    return redelivered_files(read_table(spark, data_dir, "event_lines"))
+
+
+def events_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters: landed event lines that cannot be loaded, with file, line and reason."""
+    prepare(spark)
+    return malformed_lines(read_table(spark, data_dir, "event_lines"))
+
+
 def events_device_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action counts per device and event day."""
     prepare(spark)
@@ -181,3 +247,25 @@ SELECT event_id, device_id, action, time, value, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_path, line_no) AS rn
   FROM ({_PARSED}) WHERE event_id IS NOT NULL) WHERE rn = 1
 """
+EVENTS_REDELIVERED_FILES_SQL = """
+WITH f AS (
+  SELECT file_path, min(landed_at) AS landed_at, count(*) AS n_lines,
+         string_agg(CAST(line_no AS VARCHAR) || ':' || body, chr(10) ORDER BY line_no) AS content
+  FROM event_lines GROUP BY file_path
+), g AS (
+  SELECT content, first(file_path ORDER BY landed_at, file_path) AS original_file, count(*) AS n_copies
+  FROM f GROUP BY content
+)
+SELECT f.file_path, f.landed_at, f.n_lines, g.original_file, f.file_path <> g.original_file AS is_redelivery, g.n_copies
+FROM f JOIN g USING (content)
+"""
+EVENTS_MALFORMED_LINES_SQL = """
+SELECT file_path, line_no, landed_at, body,
+  CASE WHEN NOT json_valid(body) THEN 'unparsable'
+       WHEN json_type(body) <> 'OBJECT' THEN 'unparsable'
+       ELSE 'missing_event_id' END AS reason
+FROM event_lines
+WHERE NOT json_valid(body)
+   OR CASE WHEN json_valid(body) THEN json_type(body) <> 'OBJECT'
+           OR try_cast(json_extract(body, '$.event_id') AS BIGINT) IS NULL ELSE false END
+"""
