@@ -4,7 +4,7 @@ Plan: count each user's events per day and type in one aggregation (partial
 aggregation first, so a very active user is combined on the map side);
 build the dense user-by-day frame by expanding every user into the days
 between the first and last event day (a per-row generator whose bounds are
-two scalar subqueries, so the grid needs no join and no shuffle); then
+one scalar subquery, so the grid needs no join and no shuffle); then
 left-join the counts on (user, day) and turn missing counts into 0.
 """
 
@@ -26,8 +26,8 @@ def daily_event_panel(events: DataFrame, event_types: list[str] = EVENT_TYPES) -
         F.col("user_id").isNotNull()
     )
     counts = pivot_wide(ev.where(F.col("day").isNotNull()), ["user_id", "day"], "event_type", event_types, agg="count")
-    lo = ev.agg(F.min("day")).scalar()
-    hi = ev.agg(F.max("day")).scalar()
+    bounds = ev.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     users = ev.select("user_id").distinct()
     dense = users.select("user_id", F.explode(days_between(lo, hi)).alias("day"))
     out = dense.join(counts, ["user_id", "day"], "left")
