@@ -10,8 +10,8 @@ time and, for numeric values, plans two aggregations.
 a struct), which is deterministic and combines partially before the
 shuffle, so a hot key never gathers all its rows in one task.  A struct
 buffer needs sort-based aggregation; when the order is one time column with
-the value as tie-break, ``earliest_value`` gives the same answer with two
-hash aggregations on fixed-width buffers, which is about twice as fast.
+the value as tie-break, ``earliest_value`` gives the same answer with hash
+aggregations on fixed-width buffers, which is about twice as fast.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -62,6 +63,67 @@ def first_by_order(
     return agg.select(*keys, *[F.col(f"_first.v.{v}").alias(v) for v in values])
 
 
+_KEY = "decimal(38,0)"
+_NTZ_EPOCH = "1970-01-01 00:00:00"
+
+
+def _dec(n: int) -> Column:
+    return F.lit(str(n)).cast(_KEY)
+
+
+def _ordinal(c: Column, dtype: T.DataType) -> Column | None:
+    """An integer with the same order as ``c``, or None for types without one.
+
+    Timestamps without zone are measured from the epoch as an interval, which
+    needs no session time zone (a cast to a zoned timestamp would reorder
+    wall-clock times inside a daylight-saving gap).
+    """
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, T.TimestampNTZType):
+        since = c - F.lit(_NTZ_EPOCH).cast("timestamp_ntz")
+        return (since.cast("interval second").cast("decimal(38,6)") * 1_000_000).cast(_KEY)
+    return None
+
+
+def _packed_earliest(
+    df: DataFrame, keys: Sequence[str], time: str, value: str, value_name: str, time_name: str
+) -> DataFrame | None:
+    """``earliest_value`` as one hash aggregation, when the types allow it.
+
+    Each row's ordering (time nulls last, time, value nulls last, value) is
+    packed into one ``decimal(38,0)``: 65 bits for the time (64-bit ordinal
+    plus a null flag above it) times 2^33, plus 33 bits for a value of at
+    most 32 bits with its null flag.  The smallest key per group then holds
+    the chosen value in its low bits.  A decimal is a fixed-width aggregation
+    buffer, so ``min`` runs as a hash aggregation that combines on the map
+    side: a hot key sends at most one row per task to the shuffle.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    t, v = F.col(time), F.col(value)
+    t_ord = _ordinal(t, types[time])
+    small_value = isinstance(types[value], (T.ByteType, T.ShortType, T.IntegerType, T.DateType))
+    if t_ord is None or not small_value:
+        return None
+    v_ord = F.unix_date(v) if isinstance(types[value], T.DateType) else v
+    t_part = F.when(t.isNull(), _dec(2**64)).otherwise(t_ord.cast(_KEY) + _dec(2**63))
+    v_part = F.when(v.isNull(), _dec(2**32)).otherwise(v_ord.cast(_KEY) + _dec(2**31))
+    agg = df.groupBy(*keys).agg(
+        F.min(t_part * _dec(2**33) + v_part).alias("_key"), F.min(t).alias(time_name)
+    )
+    low = F.pmod(F.col("_key"), _dec(2**33))
+    chosen = F.when(low == _dec(2**32), F.lit(None)).otherwise((low - _dec(2**31)).cast("int"))
+    if isinstance(types[value], T.DateType):
+        chosen = F.date_from_unix_date(chosen)
+    else:
+        chosen = chosen.cast(types[value])
+    return agg.select(*keys, chosen.alias(value_name), time_name)
+
+
 def earliest_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -73,12 +135,17 @@ def earliest_value(
     """One row per key: ``value`` of the row with the smallest ``time``.
 
     Rows with equal ``time`` give their smallest value (nulls last); rows
-    with a null ``time`` come last.  Step one reduces every (key, time) to
-    its smallest value; the keys of that step include the time, so even a
-    very hot key is spread over many tasks.  Step two picks per key the
-    value at the smallest time with ``min_by``, combined partially on the
-    map side.  Both steps are hash aggregations.
+    with a null ``time`` come last.  For integer-like or date values and
+    date, timestamp or integer times this is a single hash aggregation on a
+    packed ordering key (see ``_packed_earliest``).  Otherwise it is two:
+    step one reduces every (key, time) to its smallest value, keyed by the
+    time too, so even a very hot key is spread over many tasks; step two
+    picks per key the value at the smallest time with ``min_by``, combined
+    partially on the map side.
     """
+    packed = _packed_earliest(df, keys, time, value, value_name, time_name)
+    if packed is not None:
+        return packed
     t, v = F.col(time), F.col(value)
     per_time = df.groupBy(*keys, time).agg(F.min(v).alias("_v"))
     earliest = F.min(t)

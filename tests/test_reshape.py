@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections import Counter
 
 import pytest
@@ -131,3 +132,34 @@ def test_earliest_value_equals_first_by_order(spark):
     a = earliest_value(df, ["k"], "t", "v")
     b = first_by_order(df, ["k"], [("t", "asc_nulls_last"), ("v", "asc_nulls_last")], ["v", "t"])
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+@pytest.mark.parametrize(
+    "time_type, times",
+    [
+        ("bigint", [-(2**63), 2**63 - 1, 0, -1, None]),
+        ("date", ["1900-01-01", "2024-03-10", "9999-12-31", None]),
+        ("timestamp", ["1969-12-31 23:59:59.999999", "2024-03-10 02:30:00", "2024-03-10 02:30:00.000001", None]),
+        ("timestamp_ntz", ["0001-01-01 00:00:00", "2024-03-10 02:30:00", "2024-03-10 02:30:00.000001", None]),
+    ],
+)
+def test_earliest_value_packed_types_match_general_form(spark, time_type, times):
+    values = [-(2**31), 2**31 - 1, 0, None, -5]
+    rows = [(k, t, v) for k in range(3) for t in times[k:] for v in values[k:]]
+    rows += [(9, None, None), (9, times[0], None)]
+    raw = spark.createDataFrame(rows, "k int, t string, v int")
+    df = raw.select("k", F.col("t").cast(time_type).alias("t"), "v")
+    a = earliest_value(df, ["k"], "t", "v")
+    b = first_by_order(df, ["k"], [("t", "asc_nulls_last"), ("v", "asc_nulls_last")], ["v", "t"])
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    assert "SortAggregate" not in physical_plan(a)
+
+
+def test_earliest_value_keeps_value_type(spark):
+    df = spark.createDataFrame([(1, 3, "2024-01-02"), (1, 2, "2024-01-05")], "k int, t int, d string")
+    df = df.withColumn("d", F.col("d").cast("date")).withColumn("s", F.col("t").cast("smallint"))
+    out = earliest_value(df, ["k"], "t", "d")
+    assert dict(out.dtypes)["first_val"] == "date"
+    assert [tuple(r) for r in out.collect()][0][1:] == (datetime.date(2024, 1, 5), 2)
+    out = earliest_value(df, ["k"], "t", "s")
+    assert dict(out.dtypes)["first_val"] == "smallint"
