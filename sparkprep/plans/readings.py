@@ -115,6 +115,34 @@ def completeness(readings: DataFrame) -> DataFrame:
     )
 
 
+def late_share(readings: DataFrame) -> DataFrame:
+    """Per panel day: distinct readings, those recorded on a later day, and their share.
+
+    A reading is late when the date of ``recorded_at`` is after its
+    ``calendar_date``; ``max_delay_days`` is the largest such gap in days
+    (negative when every reading of the day came early).  Repeated rows are
+    one reading: the distinct combines copies on the map side, so a
+    redelivered batch, however large, leaves one row per task before the
+    shuffle.  The per-day aggregation then has one small row per task and
+    day.
+    """
+    cols = ["client_id", "calendar_date", "attribute", "val", "recorded_at"]
+    r = counted_readings(readings).select(*cols).distinct()
+    delay = F.datediff(F.to_date("recorded_at"), F.col("calendar_date"))
+    per_day = r.groupBy("calendar_date").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(delay > 0).alias("n_late"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return per_day.select(
+        "calendar_date",
+        "n_readings",
+        "n_late",
+        (F.col("n_late") / F.col("n_readings")).alias("late_share"),
+        "max_delay_days",
+    )
+
+
 def daily_counts(readings: DataFrame) -> DataFrame:
     """Per day (null is a group): non-null values and all rows."""
     return readings.groupBy("calendar_date").agg(
@@ -184,6 +212,11 @@ def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness(_readings(spark, data_dir))
 
 
+def readings_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each panel day's readings that arrived one or more days late."""
+    return late_share(_readings(spark, data_dir))
+
+
 def readings_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null values and rows per day."""
     return daily_counts(_readings(spark, data_dir))
@@ -269,6 +302,13 @@ SELECT client_id, count(DISTINCT (calendar_date, attribute)) AS n_cells, count(D
        CAST(sum(CASE WHEN CAST(recorded_at AS DATE) > calendar_date THEN 1 ELSE 0 END) AS BIGINT) AS n_late
 FROM ({_COUNTED}) GROUP BY client_id
 """
+READINGS_LATE_SHARE_SQL = f"""
+SELECT calendar_date, count(*) AS n_readings,
+       count(*) FILTER (WHERE CAST(recorded_at AS DATE) > calendar_date) AS n_late,
+       count(*) FILTER (WHERE CAST(recorded_at AS DATE) > calendar_date) / count(*) AS late_share,
+       CAST(max(CAST(recorded_at AS DATE) - calendar_date) AS INT) AS max_delay_days
+FROM (SELECT DISTINCT * FROM ({_COUNTED})) GROUP BY calendar_date
+"""
 CLIENT_DENSE_PANEL_SQL = f"""
 WITH r AS ({_COUNTED}),
 dense AS (SELECT c.client_id, CAST(g.d AS DATE) AS calendar_date FROM (SELECT DISTINCT client_id FROM r) c,
