@@ -5,8 +5,10 @@ wall-clock conversions depend on it and DataFrames are evaluated lazily.
 
 Jobs that must write (sinks, streaming checkpoints, versioned tables) write
 below the folder named by ``spark.checkpoint.dir``, which on a cluster is a
-shared, fault-tolerant location.  Only when that setting is absent (a local
-session, as in tests) is a fresh local folder created and registered.
+shared, fault-tolerant location.  Only when that setting is absent in a
+local session (as in tests) is a fresh local folder created and registered;
+a cluster session without it is refused, since a folder on one machine is
+not visible to the executors and is lost with that machine.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def scratch_dir(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    If the session names none, a new local folder is made and registered as
-    the checkpoint folder, so later calls in the session agree.
+    If a local session names none, a new local folder is made and
+    registered as the checkpoint folder, so later calls in the session
+    agree.  A cluster session must name a shared folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -39,6 +42,8 @@ def scratch_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder; jobs write their state below it")
     local = tempfile.mkdtemp(prefix="sparkprep-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
