@@ -1,4 +1,4 @@
-"""Jobs over the permissively loaded credits, checked against plain Python.
+"""Jobs over the loaded credits (and the session-user names), checked against plain Python.
 
 The credit files are parsed line by line with Python's ``csv`` module and
 each job is recomputed with dictionaries and counters, on the sf0.01 tables
@@ -17,6 +17,7 @@ import duckdb
 import pytest
 
 from sparkprep.plans import credits as C
+from sparkprep.plans import titles as T
 
 _EDGE_SPACE = re.compile(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$")
 
@@ -134,3 +135,34 @@ def test_inline_lookup_table(spark, data_dir, records):
     out = C.inline_lookup_table(spark, data_dir)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "bigint", "bigint"]
     assert rows(out) == want
+
+
+def _is_int32(text: str) -> bool:
+    return re.fullmatch(r"[+-]?[0-9]+", text) is not None and -(2**31) <= int(text) < 2**31
+
+
+def test_typed_quarantine_holds_every_bad_line(spark, data_dir):
+    want = Counter()
+    n_data = 0
+    for f, no, line in table(data_dir, "credit_lines", "file_name, line_no, line"):
+        if no == 1 or line.strip() == "":
+            continue
+        n_data += 1
+        fields = [x if x != "" else None for x in next(csv.reader([line]))]
+        if len(fields) != 6:
+            want[(f, no, line, "field_count")] += 1
+        elif fields[1] is not None and not _is_int32(strip(fields[1])):
+            want[(f, no, line, "ordering_type")] += 1
+    out = C.credits_typed_quarantine(spark, data_dir)
+    assert out.columns == ["file_name", "line_no", "line", "reason"]
+    assert rows(out) == want
+    assert 0 < sum(want.values()) < n_data
+
+
+def test_session_user_name(spark, data_dir):
+    out = T.session_user_name(spark, data_dir).collect()
+    user = spark.sql("SELECT current_user()").first()[0]
+    safe = re.sub(r"[^A-Za-z0-9]", "_", user)
+    assert [tuple(r) for r in out] == [
+        (user, f"{safe}_etl_quickstart", f"/tmp/{safe}/_checkpoint/etl_quickstart")
+    ]
