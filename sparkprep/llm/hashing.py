@@ -57,22 +57,28 @@ def chunks(sizes, most: int):
         yield slice(start, len(sizes))
 
 
-def shingle_sets(texts: list[bytes], width: int = 3) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's runs of ``width`` words.
+def word_spans(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of many texts, between ASCII white space, without making them one by one.
 
-    Words lie between ASCII white space; A to Z count as lower case.  A text of
-    fewer words, but not none, has its whole sequence as its one element.
+    Returns the joined bytes, each word's start and end in them, its hash, and
+    the number of the first word of each text, with the number of words last.
     """
-    joined = b" ".join(texts).lower()
-    if not joined.strip():
-        return [np.zeros(0, np.uint64)] * len(texts)
-    data = np.frombuffer(b" " + joined + b" ", np.uint8)
+    joined = b" " + b" ".join(texts) + b" "
+    data = np.frombuffer(joined, np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     flips = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = flips[0::2], flips[1::2]
-    words = stretch_hash(running_hash(data), starts, ends)
     begin = 1 + np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
-    first = np.searchsorted(starts, begin)
+    return joined, starts, ends, stretch_hash(running_hash(data), starts, ends), np.searchsorted(starts, begin)
+
+
+def shingle_sets(texts: list[bytes], width: int = 3) -> list[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``width`` words.
+
+    Words lie between ASCII white space; A to Z count as lower case.  A text of
+    fewer words, but not none, has its whole sequence as its one element.
+    """
+    _, _, _, words, first = word_spans([t.lower() for t in texts])
     full = np.zeros(max(0, len(words) - width + 1), np.uint64)
     for k in range(width):
         full = mix(full ^ words[k : k + len(full)]) + np.uint64(k + 1)
