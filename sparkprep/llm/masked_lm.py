@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.llm.columns import SPACE, split_words, stored
-from sparkprep.llm.hashing import chunks
+from sparkprep.llm.hashing import chunks, word_spans
 
 #: Words whose own counts are kept; rarer ones share what is left of their class.
 VOCABULARY = 20_000
@@ -42,43 +43,60 @@ HIDDEN = 24
 #: Each pass trains on another document in so many.
 TRAIN_ONE_IN = 16
 PASSES = 2
-BATCH_WORDS = 4096
+BATCH_WORDS = 1024
 TEXT_CHUNK = 1_500_000
 
 
-def ending_class(word: str) -> int:
-    return 1 + OWN_CLASS + zlib.crc32(word[-2:].encode()) % ENDINGS
-
-
 @dataclass
 class Vocabulary:
-    known: dict[str, tuple[int, float]]  # word: class, log of its share of the class
+    """Listed words, in order of their hashes, and what holds for all others."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+    shares: np.ndarray  # log of each word's share of its class
     rare: np.ndarray  # log of the share of each unlisted word, by class
 
 
+#: Class of every ending: two bytes, or one for words of one byte (the last 256).
+ENDING_CLASS = np.array(
+    [1 + OWN_CLASS + zlib.crc32(bytes(e)) % ENDINGS for e in [*product(range(256), repeat=2), *((b,) for b in range(256))]]
+)
+
+
+def ending_classes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    data = np.frombuffer(joined, np.uint8).astype(np.int64)
+    last = data[ends - 1]
+    return ENDING_CLASS[np.where(ends - starts > 1, data[ends - 2] * 256 + last, 65536 + last)]
+
+
 def vocabulary(spark: SparkSession, docs: DataFrame, text: str = "text") -> Vocabulary:
     """Word counts of the whole corpus, reduced to a vocabulary of bounded size."""
     words = docs.select(F.explode(split_words(F.lower(docs[text]), SPACE)).alias("word"))
     counts = stored(spark, words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    ending = F.pmod(F.crc32(F.substring(F.col("word"), -2, 2).cast("binary")), F.lit(ENDINGS)).cast("int")
-    mass = {r["e"]: (r["n"], r["words"]) for r in counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
+    ending = F.pmod(F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)), F.lit(ENDINGS)).cast("int")
+    mass = counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # ENDINGS rows
     listed = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    return build_vocabulary({r["e"]: (r["n"], r["words"]) for r in mass}, [(r["word"], r["n"]) for r in listed])
+
 
+def build_vocabulary(mass: dict[int, tuple[int, int]], listed: list[tuple[str, int]]) -> Vocabulary:
+    """From the word total and distinct words of each ending, and the most frequent words."""
+    joined, starts, ends, hashes, _ = word_spans([w.encode() for w, _ in listed])
+    counts = np.array([n for _, n in listed], float)
+    ending = ending_classes(joined, starts, ends)
     left = np.zeros((CLASSES, 2))
-    for e, (n, distinct) in mass.items():
-        left[1 + OWN_CLASS + e] = n, distinct
-    for r in listed[:OWN_CLASS]:
-        left[ending_class(r["word"])] -= r["n"], 1
-    total = left[:, 0].copy()
-    for r in listed[OWN_CLASS:]:
-        left[ending_class(r["word"])] -= r["n"], 1
-    known = {r["word"]: (1 + i, 0.0) for i, r in enumerate(listed[:OWN_CLASS])}
-    for r in listed[OWN_CLASS:]:
-        c = ending_class(r["word"])
-        known[r["word"]] = (c, float(np.log(r["n"] / (total[c] + 1))))
+    for e, of_ending in mass.items():
+        left[1 + OWN_CLASS + e] = of_ending
+    each = np.stack([counts, np.ones(len(counts))], axis=1)
+    np.subtract.at(left, ending[:OWN_CLASS], each[:OWN_CLASS])
     # One more occurrence than counted leaves room for words never seen.
-    rare = np.log((left[:, 0] + 1) / (left[:, 1] + 1) / (total + 1))
-    return Vocabulary(known, rare)
+    total = left[:, 0] + 1
+    np.subtract.at(left, ending[OWN_CLASS:], each[OWN_CLASS:])
+    own = np.arange(len(listed)) < OWN_CLASS
+    classes = np.where(own, 1 + np.arange(len(listed)), ending)
+    shares = np.where(own, 0.0, np.log(counts / total[ending]))
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], classes[order], shares[order], np.log((left[:, 0] + 1) / (left[:, 1] + 1) / total))
 
 
 def initial_weights(seed: int = 11) -> np.ndarray:
@@ -96,15 +114,14 @@ def _unpacked(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 def classes_of(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Class and share (log) of every word, and the number of words of each text."""
-    words = [(t or "").encode().split() for t in texts]
-    number, names = pd.factorize(np.array([w for ws in words for w in ws] + [b""], object)[:-1])
-    looked_up = []
-    for name in names:
-        word = name.decode().lower()
-        c = ending_class(word)
-        looked_up.append(vocab.known.get(word) or (c, vocab.rare[c]))
-    table = np.array(looked_up, float).reshape(-1, 2)
-    return table[number, 0].astype(np.int64), table[number, 1], np.array([len(ws) for ws in words], np.int64)
+    joined, starts, ends, hashes, first = word_spans([(t or "").lower().encode() for t in texts])
+    classes = ending_classes(joined, starts, ends)
+    shares = vocab.rare[classes]
+    if len(vocab.hashes):
+        at = np.minimum(np.searchsorted(vocab.hashes, hashes), len(vocab.hashes) - 1)
+        listed = vocab.hashes[at] == hashes
+        classes[listed], shares[listed] = vocab.classes[at[listed]], vocab.shares[at[listed]]
+    return classes, shares, np.diff(first)
 
 
 def windows(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
