@@ -204,10 +204,13 @@ def identify(spark: SparkSession, docs: DataFrame, learn_from: Column, keep: lis
     The model learns from labelled rows where ``learn_from`` holds: all of them,
     or ``SAMPLE_DOCS`` picked by a hash of ``order``.
     """
+    labelled = docs.where(learn_from & docs[lang].isNotNull()).withColumn("_h", F.pmod(F.xxhash64(docs[order]), F.lit(1 << 30)))
+    # Twice the share needed, so that tasks send the driver little more than the sample.
+    share = min(1.0, 2 * SAMPLE_DOCS / max(1, labelled.count()))
     sample = (
-        docs.where(learn_from & docs[lang].isNotNull() & docs[text].isNotNull())
-        .select(docs[text].alias("text"), docs[lang].alias("lang"), F.xxhash64(docs[order]).alias("h"))
-        .orderBy("h", "lang", "text")
+        labelled.where((F.col("_h") <= share * (1 << 30)) & F.col(text).isNotNull())
+        .select(F.col(text).alias("text"), F.col(lang).alias("lang"), "_h")
+        .orderBy("_h", "lang", "text")
         .limit(SAMPLE_DOCS)
         .collect()
     )
