@@ -13,6 +13,8 @@ shuffled once, with map-side partial aggregation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +59,17 @@ def drop_malformed_credits(spark: SparkSession, landing: str, target: str) -> Da
 def fail_fast_credits(spark: SparkSession, landing: str, target: str) -> DataFrame:
     """All records, or an error naming the first malformed one.
 
-    The rows are written to a hidden folder beside ``target`` and moved into
-    place only when the whole write succeeds, so a failure leaves no output
-    at ``target``.
+    The rows are written to a new hidden folder beside ``target`` and moved into
+    place only when the whole write succeeds.  A failure removes that folder,
+    so nothing is left and the load can be repeated.
     """
     parent, _, leaf = target.rstrip("/").rpartition("/")
-    pending = f"{parent}/_pending_{leaf}"
-    write_dataset(load_credit_files(spark, landing, "FAILFAST"), pending, "parquet")
+    pending = f"{parent}/_pending_{leaf}_{uuid.uuid4().hex[:12]}"
+    try:
+        write_dataset(load_credit_files(spark, landing, "FAILFAST"), pending, "parquet")
+    except Exception:
+        fs.delete(spark, pending)
+        raise
     fs.rename(spark, pending, target)
     return spark.read.parquet(target)
 

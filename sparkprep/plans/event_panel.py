@@ -21,12 +21,15 @@ EVENT_TYPES = ["click", "error", "purchase", "signup", "view"]
 
 
 def daily_event_panel(events: DataFrame, event_types: list[str] = EVENT_TYPES) -> DataFrame:
-    """One row per user and day from the first to the last event day."""
+    """One row per user and day from the first to the last event day.
+
+    Events without a user count for the range of days, but make no row.
+    """
     ev = events.select("user_id", F.to_date("ts").alias("day"), "event_type").where(
         F.col("user_id").isNotNull()
     )
     counts = pivot_wide(ev.where(F.col("day").isNotNull()), ["user_id", "day"], "event_type", event_types, agg="count")
-    bounds = ev.agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    bounds = events.select(F.to_date("ts").alias("day")).agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     users = ev.select("user_id").distinct()
     dense = users.select("user_id", F.explode(days_between(lo, hi)).alias("day"))
@@ -43,7 +46,7 @@ def user_daily_event_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_DAILY_EVENT_PANEL_SQL = """
 WITH ev AS (
   SELECT user_id, CAST(ts AS DATE) AS day, event_type FROM events WHERE user_id IS NOT NULL
-), b AS (SELECT min(day) AS lo, max(day) AS hi FROM ev),
+), b AS (SELECT CAST(min(ts) AS DATE) AS lo, CAST(max(ts) AS DATE) AS hi FROM events),
 dense AS (
   SELECT u.user_id, CAST(g.d AS DATE) AS day
   FROM (SELECT DISTINCT user_id FROM ev) u, b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)

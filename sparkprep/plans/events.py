@@ -124,7 +124,8 @@ def upsert_new_keys(spark: SparkSession, table_root: str, batch_lines: DataFrame
     """
     new = first_occurrences(batch_lines)
     if fs.exists(spark, table_root):
-        stored = spark.read.parquet(table_root).select("event_id")
+        # The declared schema also fits a folder that a failed first merge left empty.
+        stored = spark.read.schema("event_id bigint").parquet(table_root)
         new = new.join(stored, "event_id", "left_anti")
     new.write.mode("append").parquet(table_root)
 

@@ -13,32 +13,15 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators.generate import days_between, synthetic_panel as make_panel
 from sparkprep.operators.reshape import deduplicate, join_on_keys
-from sparkprep.plans.readings import PANEL_END, PANEL_LABELS, PANEL_START, normalise_attribute
+from sparkprep.plans.readings import PANEL_END, PANEL_LABELS, PANEL_START
 from sparkprep.session import prepare, read_table
 
 N_CLIENTS = 200
 
 
-def panel_labels_from(readings: DataFrame, allowed: list[str] = PANEL_LABELS) -> list[str]:
-    """The panel labels present in the readings (normalised), in label order.
-
-    A bounded aggregate (at most ``len(allowed)`` rows) reaches the driver.
-    """
-    seen = (
-        normalise_attribute(readings)
-        .where(F.col("attribute").isin(*allowed))
-        .select("attribute")
-        .distinct()
-        .collect()
-    )
-    present = {r[0] for r in seen}
-    return [lab for lab in allowed if lab in present]
-
-
 def _panel(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     prepare(spark)
-    labs = panel_labels_from(read_table(spark, data_dir, "client_readings"))
-    return make_panel(spark, N_CLIENTS, PANEL_START, PANEL_END, labs, seed=seed)
+    return make_panel(spark, N_CLIENTS, PANEL_START, PANEL_END, PANEL_LABELS, seed=seed)
 
 
 def synthetic_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,22 +46,6 @@ def panel_inner_join_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(joined_panels(spark, data_dir, "inner"))
 
 
-def derived_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels from a subquery with no source table, filtered to the readings' labels.
-
-    The subquery ``SELECT explode(sequence(1, 20))`` makes the numbers; only
-    labels that the readings use survive (all 20 on complete data).
-    """
-    prepare(spark)
-    labs = spark.sql(
-        "SELECT concat('col_', n) AS col_name FROM (SELECT explode(sequence(1, 20)) AS n)"
-    )
-    used = normalise_attribute(read_table(spark, data_dir, "client_readings")).select(
-        F.col("attribute").alias("col_name")
-    )
-    return labs.join(used, "col_name", "left_semi")
-
-
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the first to the last order date, both included."""
     prepare(spark)
@@ -117,7 +84,6 @@ SYNTHETIC_PANEL_SQL = _panel_sql(1)
 PANEL_JOIN_DEDUP_SQL = (
     f"SELECT DISTINCT * FROM ({_panel_sql(1)}) l LEFT JOIN ({_panel_sql(2, '_r')}) r USING (client_id, calendar_date)"
 )
-DERIVED_LABEL_TABLE_SQL = "SELECT 'col_' || n AS col_name FROM range(1, 21) t(n)"
 CALENDAR_DAYS_SQL = (
     "SELECT CAST(g.d AS DATE) AS day FROM (SELECT CAST(min(o_orderdate) AS DATE) lo, CAST(max(o_orderdate) AS DATE) hi "
     "FROM orders) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d)"

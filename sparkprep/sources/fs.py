@@ -49,3 +49,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise FileExistsError(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run; no error if it is absent."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)

@@ -176,32 +176,36 @@ def full_refresh(
 ) -> tuple[DataFrame, str]:
     """Rebuild ``table`` from every landed file with a freshly inferred schema.
 
-    The table is dropped and a new state folder (schema, checkpoint and data
-    together) is used; the old folder is left as it is.  Returns the table and
-    the new state folder, which later incremental runs must use.
+    A new table is built in a new state folder (schema, checkpoint and data
+    together) and takes the name only when complete, so a failed refresh leaves
+    the old table in use.  The old folder is left as it is.  Returns the table
+    and the new state folder, which later incremental runs must use.
     """
-    catalog.drop_table(spark, table)
     root = new_state(state_parent)
-    df = ingest_files(spark, source, table, root, fmt, None, max_files_per_trigger, options)
-    return df, root
+    fresh = f"{table}_{uuid.uuid4().hex[:12]}"
+    ingest_files(spark, source, fresh, root, fmt, None, max_files_per_trigger, options)
+    catalog.drop_table(spark, table)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return spark.table(table), root
 
 
 def relative_path(path: Column, root: str) -> Column:
     """``path`` (a file URI) decoded and made relative to the folder ``root``."""
     bare = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     bare = "/" + bare.lstrip("/")
-    decoded = F.url_decode(path)
+    # A plus sign stands for itself in a path, unlike in a query string.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(decoded, r"\Q" + bare.rstrip("/") + r"\E/(.*)$", 1)
 
 
 def landed_line_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Non-blank lines per landed file (what a line-based reader will load)."""
+    """Non-blank lines per landed file (what a line-based reader will load).
+
+    Files of blank lines count zero; files without a single byte are not listed.
+    """
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
-    return (
-        lines.where(F.regexp_replace("value", r"\s", "") != "")
-        .groupBy(relative_path(F.col("_metadata.file_path"), source).alias("file_path"))
-        .agg(F.count(F.lit(1)).alias("n_landed"))
-    )
+    filled = F.when(F.regexp_replace("value", r"\s", "") != "", 1)
+    return lines.groupBy(relative_path(F.col("_metadata.file_path"), source).alias("file_path")).agg(F.count(filled).alias("n_landed"))
 
 
 def loaded_row_counts(table: DataFrame, source: str) -> DataFrame:
