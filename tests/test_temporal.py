@@ -17,39 +17,36 @@ from sparkprep.session import prepare
 @pytest.fixture(scope="module")
 def samples(spark):
     prepare(spark)
-    rows = [
-        ("2015-03-22T14:13:34", 1646641525847, "May, 2021"),
-        ("2015-03-22T15:03:18", 1646641557555, "Mar, 2021"),
-        ("2015-03-22T14:38:39", 1646641578622, "Jan, 2021"),
-    ]
-    return spark.createDataFrame(rows, ["timestamp", "unix", "Date"])
+    rows = [("2019-07-04T23:30:00", 1_000_000_000_999, "Feb, 2020"), ("2020-12-31T08:05:09", -2_999, "Nov, 1999")]
+    return spark.createDataFrame(rows, ["iso", "millis", "label"])
 
 
 def test_inline_rows_infer_types(samples):
     assert [(f.name, f.dataType.simpleString()) for f in samples.schema] == [
-        ("timestamp", "string"), ("unix", "bigint"), ("Date", "string"),
+        ("iso", "string"), ("millis", "bigint"), ("label", "string"),
     ]
 
 
 def test_epoch_seconds_and_wall_clock(samples):
     out = samples.select(
-        T.to_epoch_seconds("timestamp").alias("s"),
-        T.to_unix_seconds("timestamp").alias("s2"),
-        T.millis_to_text("unix").alias("m"),
-        T.format_timestamp(T.utc_to_wall_clock(T.parse_timestamp("timestamp"))).alias("waw"),
-        T.reformat("timestamp").alias("plain"),
-        T.leading_date("timestamp").alias("d"),
-        T.parse_month_label("Date").alias("month"),
-        *[c.alias(n) for n, c in T.calendar_parts_text(T.parse_timestamp("timestamp")).items()],
+        T.to_epoch_seconds("iso").alias("s"),
+        T.to_unix_seconds("iso").alias("s2"),
+        T.millis_to_text("millis").alias("m"),
+        T.format_timestamp(T.utc_to_wall_clock(T.parse_timestamp("iso"))).alias("waw"),
+        T.reformat("iso").alias("plain"),
+        T.leading_date("iso").alias("d"),
+        T.parse_month_label("label").alias("month"),
+        *[c.alias(n) for n, c in T.calendar_parts_text(T.parse_timestamp("iso")).items()],
     ).collect()
-    assert [r.s for r in out] == [1427033614, 1427036598, 1427035119]
-    assert [r.s2 for r in out] == [1427033614, 1427036598, 1427035119]
-    assert [r.m for r in out] == ["2022-03-07 08:25:25", "2022-03-07 08:25:57", "2022-03-07 08:26:18"]
-    assert [r.waw for r in out] == ["2015-03-22 15:13:34", "2015-03-22 16:03:18", "2015-03-22 15:38:39"]
-    assert [r.plain for r in out] == ["2015-03-22 14:13:34", "2015-03-22 15:03:18", "2015-03-22 14:38:39"]
-    assert {r.d for r in out} == {dt.date(2015, 3, 22)}
-    assert [r.month for r in out] == [dt.date(2021, 5, 1), dt.date(2021, 3, 1), dt.date(2021, 1, 1)]
-    assert {(r.year_text, r.month_text, r.day_of_year_text) for r in out} == {("2015", "03", "81")}
+    moments = [dt.datetime(2019, 7, 4, 23, 30), dt.datetime(2020, 12, 31, 8, 5, 9)]
+    seconds = [int(m.replace(tzinfo=dt.timezone.utc).timestamp()) for m in moments]
+    assert [r.s for r in out] == [r.s2 for r in out] == seconds
+    assert [r.m for r in out] == ["2001-09-09 01:46:40", "1969-12-31 23:59:58"]  # the fraction is dropped toward zero
+    assert [r.waw for r in out] == ["2019-07-05 01:30:00", "2020-12-31 09:05:09"]
+    assert [r.plain for r in out] == [str(m) for m in moments]
+    assert [r.d for r in out] == [m.date() for m in moments]
+    assert [r.month for r in out] == [dt.date(2020, 2, 1), dt.date(1999, 11, 1)]
+    assert [(r.year_text, r.month_text, r.day_of_year_text) for r in out] == [("2019", "07", "185"), ("2020", "12", "366")]
 
 
 def test_lenient_parse_gives_null(spark):
