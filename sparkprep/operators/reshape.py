@@ -198,6 +198,23 @@ def pivot_wide(
     return df.groupBy(*keys).agg(*exprs)
 
 
+def found_labels(df: DataFrame, label: str, most: int) -> list[str]:
+    """The distinct values of ``label`` in text order; an error if there are more than ``most``."""
+    rows = df.select(label).where(F.col(label).isNotNull()).distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"{label} has more than {most} values, too many for columns")
+    return sorted(r[0] for r in rows)
+
+
+def pivot_found(df: DataFrame, keys: Sequence[str], label: str, value: str, most: int, agg: str = "max") -> DataFrame:
+    """Long to wide with the labels found in the data; empty cells are null.
+
+    Reads ``df`` twice, so give it a stored table.  No label is ever left out:
+    above ``most`` labels it fails.
+    """
+    return pivot_wide(df, keys, label, found_labels(df, label, most), value=value, agg=agg)
+
+
 def suffix_clashes(left: DataFrame, right: DataFrame, keys: Sequence[str], suffix: str = "_r") -> DataFrame:
     """Rename right-hand non-key columns whose names also occur on the left."""
     left_names = set(left.columns)

@@ -94,7 +94,8 @@ def permissive_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def well_formed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the lines that split into exactly six fields."""
-    return _credit_lines(spark, data_dir).where("well_formed").select(*CREDIT_FIELDS)
+    lines = read_table(prepare(spark), data_dir, "credit_lines")
+    return parse_lines(lines, CREDIT_SCHEMA, only_well_formed=True).select(*CREDIT_FIELDS)
 
 
 def credits_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:

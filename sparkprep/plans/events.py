@@ -13,6 +13,8 @@ split by day and pre-aggregated before any shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +66,20 @@ def batch_scan_summary(spark: SparkSession, landing: str) -> DataFrame:
 # --- jobs on the landing table ---------------------------------------------------
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Landing lines with their JSON fields; malformed lines give null fields."""
-    return lines.withColumn("e", F.from_json("body", EVENT_FIELDS)).select(
-        "file_path", "landed_at", "line_no", *[F.col(f"e.{f.split()[0]}").alias(f.split()[0]) for f in EVENT_FIELDS.split(", ")]
-    )
+def parsed_lines(lines: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
+    """Landing lines with their JSON fields; malformed lines give null fields.
+
+    Lines without one of the ``required`` fields are left out.  They are told
+    apart on the parsed record, so each line is parsed once.
+    """
+    event = F.from_json("body", EVENT_FIELDS)
+    present = lambda e: reduce(and_, [e[f].isNotNull() for f in required], F.lit(True))
+    return lines.select("file_path", "landed_at", "line_no", F.inline(F.filter(F.array(event), present)))
 
 
 def device_daily_actions(lines: DataFrame) -> DataFrame:
     """Per device and UTC event day, lines of each action."""
-    ev = parsed_lines(lines).where(F.col("time").isNotNull() & F.col("device_id").isNotNull())
+    ev = parsed_lines(lines, required=("time", "device_id"))
     ev = ev.withColumn("day", F.to_date(F.timestamp_seconds("time")))
     wide = pivot_wide(ev, ["device_id", "day"], "action", ACTIONS, agg="count")
     return wide.select("device_id", "day", *[F.col(a).cast("bigint").alias(a) for a in ACTIONS])
@@ -110,7 +116,7 @@ UPSERT_COLUMNS = ["event_id", "device_id", "action", "time", "value", "landed_at
 
 def first_occurrences(lines: DataFrame) -> DataFrame:
     """One row per event_id: its first occurrence by landing time, file, line."""
-    ev = parsed_lines(lines).where(F.col("event_id").isNotNull())
+    ev = parsed_lines(lines, required=("event_id",))
     order = [("landed_at", "asc_nulls_last"), ("file_path", "asc_nulls_last"), ("line_no", "asc_nulls_last")]
     return first_by_order(ev, ["event_id"], order, [c for c in UPSERT_COLUMNS if c != "event_id"]).select(*UPSERT_COLUMNS)
 
@@ -182,13 +188,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """
     schema = f"{EVENT_FIELDS}, _corrupt_record string"
     e = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = lines.select("file_path", "line_no", "landed_at", "body", e.alias("e"))
-    reason = F.when(F.col("e").isNull() | F.col("e._corrupt_record").isNotNull(), F.lit("unparsable")).when(
-        F.col("e.event_id").isNull(), F.lit("missing_event_id")
-    )
-    return parsed.select("file_path", "line_no", "landed_at", "body", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    reasons = F.transform(
+        F.array(e),
+        lambda r: F.when(r.isNull() | r["_corrupt_record"].isNotNull(), F.lit("unparsable")).when(
+            r["event_id"].isNull(), F.lit("missing_event_id")
+        ),
     )
+    return lines.select("file_path", "line_no", "landed_at", "body", F.explode(F.array_compact(reasons)).alias("reason"))
 
 
 def events_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +229,7 @@ def events_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same jobs, used by the tests.
-_PARSED = """
+PARSED_EVENTS_SQL = """
 SELECT file_path, landed_at, line_no,
   CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN TRY_CAST(body->>'$.event_id' AS BIGINT) END AS event_id,
   CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body->>'$.device_id' END AS device_id,
@@ -235,18 +241,18 @@ FROM event_lines
 EVENTS_DEVICE_DAILY_ACTIONS_SQL = f"""
 SELECT device_id, CAST(to_timestamp(time) AT TIME ZONE 'UTC' AS DATE) AS day,
   {", ".join(f"count(*) FILTER (WHERE action = '{a}') AS \"{a}\"" for a in ACTIONS)}
-FROM ({_PARSED}) WHERE time IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
+FROM ({PARSED_EVENTS_SQL}) WHERE time IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
 """
 EVENTS_LATE_ARRIVALS_SQL = f"""
 SELECT file_path, count(*) AS n_lines,
   count(*) FILTER (WHERE time IS NOT NULL AND epoch_us(landed_at) - time * 1000000 > 3600000000) AS n_late,
   max(CAST(floor(epoch_us(landed_at) / 1000000) AS BIGINT) - time) AS max_lag_seconds
-FROM ({_PARSED}) GROUP BY file_path
+FROM ({PARSED_EVENTS_SQL}) GROUP BY file_path
 """
 EVENTS_DEDUP_UPSERT_SQL = f"""
 SELECT event_id, device_id, action, time, value, landed_at FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_path, line_no) AS rn
-  FROM ({_PARSED}) WHERE event_id IS NOT NULL) WHERE rn = 1
+  FROM ({PARSED_EVENTS_SQL}) WHERE event_id IS NOT NULL) WHERE rn = 1
 """
 EVENTS_REDELIVERED_FILES_SQL = """
 WITH f AS (

@@ -57,8 +57,8 @@ def first_readings(readings: DataFrame) -> DataFrame:
 def daily_panel(readings: DataFrame, panel_labels: list[str] = PANEL_LABELS) -> DataFrame:
     """Long to wide: per client and day, each attribute's earliest reading.
 
-    The earliest reading per cell comes from two hash aggregations; the
-    pivot is then one more hash aggregation keyed by (client, day) with one
+    The earliest reading per cell comes from one hash aggregation; the
+    pivot is then one more keyed by (client, day) with one
     conditional ``max`` per label (a cell holds one value by then), and no
     label discovery job.
     """
@@ -277,7 +277,7 @@ _NORM = (
     "SELECT client_id, calendar_date, lower(regexp_replace(attribute, '^\\s+|\\s+$', '', 'g')) AS attribute, "
     "val, recorded_at FROM client_readings"
 )
-_COUNTED = (
+COUNTED_READINGS_SQL = (
     f"SELECT * FROM ({_NORM}) WHERE client_id IS NOT NULL AND calendar_date IS NOT NULL "
     "AND attribute IN (" + ", ".join(f"'{lab}'" for lab in PANEL_LABELS) + ")"
 )
@@ -289,28 +289,28 @@ DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM client_readings"
 READINGS_CELL_CONFLICTS_SQL = f"""
 SELECT client_id, calendar_date, attribute, count(*) AS n_readings, count(DISTINCT val) AS n_values,
        min(val) AS min_val, max(val) AS max_val
-FROM ({_COUNTED}) GROUP BY ALL HAVING count(DISTINCT val) >= 2
+FROM ({COUNTED_READINGS_SQL}) GROUP BY ALL HAVING count(DISTINCT val) >= 2
 """
 PANEL_FIRST_READING_SQL = f"""
 SELECT client_id, calendar_date, attribute, val AS first_val, recorded_at AS first_at FROM (
   SELECT *, row_number() OVER (PARTITION BY client_id, calendar_date, attribute
                                ORDER BY recorded_at ASC NULLS LAST, val ASC NULLS LAST) AS rn
-  FROM ({_COUNTED})) WHERE rn = 1
+  FROM ({COUNTED_READINGS_SQL})) WHERE rn = 1
 """
 PANEL_COMPLETENESS_SQL = f"""
 SELECT client_id, count(DISTINCT (calendar_date, attribute)) AS n_cells, count(DISTINCT calendar_date) AS n_days,
        CAST(sum(CASE WHEN CAST(recorded_at AS DATE) > calendar_date THEN 1 ELSE 0 END) AS BIGINT) AS n_late
-FROM ({_COUNTED}) GROUP BY client_id
+FROM ({COUNTED_READINGS_SQL}) GROUP BY client_id
 """
 READINGS_LATE_SHARE_SQL = f"""
 SELECT calendar_date, count(*) AS n_readings,
        count(*) FILTER (WHERE CAST(recorded_at AS DATE) > calendar_date) AS n_late,
        count(*) FILTER (WHERE CAST(recorded_at AS DATE) > calendar_date) / count(*) AS late_share,
        CAST(max(CAST(recorded_at AS DATE) - calendar_date) AS INT) AS max_delay_days
-FROM (SELECT DISTINCT * FROM ({_COUNTED})) GROUP BY calendar_date
+FROM (SELECT DISTINCT * FROM ({COUNTED_READINGS_SQL})) GROUP BY calendar_date
 """
 CLIENT_DENSE_PANEL_SQL = f"""
-WITH r AS ({_COUNTED}),
+WITH r AS ({COUNTED_READINGS_SQL}),
 dense AS (SELECT c.client_id, CAST(g.d AS DATE) AS calendar_date FROM (SELECT DISTINCT client_id FROM r) c,
           generate_series(DATE '2024-01-01', DATE '2024-03-24', INTERVAL 1 DAY) g(d)),
 cnt AS (SELECT client_id, calendar_date, {", ".join(f"count(*) FILTER (WHERE attribute = '{lab}') AS {lab}" for lab in text_order(PANEL_LABELS))}

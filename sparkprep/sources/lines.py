@@ -32,20 +32,26 @@ def parse_lines(
     schema: StructType | str,
     text: str = "line",
     keep: list[str] | None = None,
+    only_well_formed: bool = False,
 ) -> DataFrame:
     """Parse each data line as one CSV record of ``schema``.
 
     Adds ``well_formed``: true when the line splits into exactly the
     schema's fields.  Fields that do not fit their type are null (and the
-    record is then not well formed either).
+    record is then not well formed either).  With ``only_well_formed`` other
+    lines are left out; the test is made on the parsed record, so each line is
+    still parsed once.
     """
     sch = _as_struct(schema)
     with_corrupt = StructType(list(sch.fields) + [StructField(CORRUPT, StringType(), True)])
     opts = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt.fields)
-    rec = F.from_csv(F.col(text), ddl, opts).alias("_rec")
+    rec = F.from_csv(F.col(text), ddl, opts)
     kept = [F.col(k) for k in (keep or [])]
-    parsed = data_lines(lines, text=text).select(*kept, F.col(text), rec)
+    if only_well_formed:
+        good = F.filter(F.array(rec), lambda r: r[CORRUPT].isNull())
+        rec = F.explode(good)
+    parsed = data_lines(lines, text=text).select(*kept, F.col(text), rec.alias("_rec"))
     return parsed.select(
         *(keep or []),
         text,
