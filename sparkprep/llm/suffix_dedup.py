@@ -306,7 +306,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
         ),
         "anchors",
     )
-    twice = found.groupBy("context").agg(F.count("*").alias("c")).where("c > 1").select("context")
+    # Written first, so that the join below can split a context that very many documents share.
+    twice = stored(spark, found.groupBy("context").agg(F.count("*").alias("c")).where("c > 1").select("context"), "repeated-contexts")
     marks = found.join(twice, "context").groupBy("id").agg(F.collect_list(F.struct("at", "first", "n")).alias("marks"))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = (
