@@ -15,8 +15,9 @@ How work is skipped, and nothing lost:
   with all others follow from those of a very similar set, by adding and taking
   away only the few shingles in which the two differ.
 
-Groups too large for one task are dealt into blocks that meet pairwise, so
-memory stays bounded whatever the group's size.
+Groups too large for one task are dealt into parts.  One part meets all others,
+which connects most near copies; then only blocks that are not yet connected
+meet.  Memory stays bounded whatever the group's size.
 
 Null and word-free texts have empty sets and link with nothing.  Every input
 row gives one output row; rows that repeat an id share its component.  Null ids
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.llm.columns import stored
@@ -124,6 +125,11 @@ def _links(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": root})[ids != root]
 
 
+def size_class(n: Column) -> Column:
+    """Class of a set's size; linked sets lie in the same or in neighbouring classes."""
+    return F.floor(F.log(n) / -np.log(MIN_PERCENT / 100)).cast("int")
+
+
 def candidate_edges(sketches: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect all sets which may link, over index entries."""
     first = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("id")).select("id")
@@ -141,15 +147,47 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
     )
     # Shingles of no other set come first in the order and need no entry.
     take = F.greatest(F.col("need") - (F.col("n_low") - F.col("n_low_shared")), F.lit(0))
-    block = F.floor(F.log(F.col("n_shingles")) / -np.log(MIN_PERCENT / 100)).cast("int")
     index = (
-        ranked.select("id", block.alias("size"), F.explode(F.slice("order", F.lit(1), take)).alias("e"))
+        ranked.select("id", size_class(F.col("n_shingles")).alias("size"), F.explode(F.slice("order", F.lit(1), take)).alias("e"))
         .select("id", F.col("e.key").alias("key"), F.explode(F.array("size", F.col("size") + 1)).alias("block"))
     )
     lists = index.groupBy("key", "block").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     return index.join(lists, ["key", "block"]).select(F.col("id").alias("a"), "b").distinct()
 
 
+def dealt(members: DataFrame, group: list[str]) -> DataFrame:
+    """Add ``part`` and ``parts``: groups in parts of which any two fit in a task."""
+    weights = members.groupBy(*group).agg(F.sum("n_shingles").alias("w"))
+    parts = weights.select(*group, ((F.col("w") * 2 / TASK_SHINGLES).cast("int") + 1).alias("parts"))
+    return members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+
+
+def open_meetings(spark: SparkSession, members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``id, meeting`` for all sets of large groups that may still link and are not yet connected.
+
+    Sets of a large linked group form blocks of their own, which never meet each
+    other: a passage copied a million times costs as many comparisons as it has
+    other neighbours, not its square.  Blocks of sizes that cannot link don't meet.
+    """
+    known = members.join(linked.select("id", F.col("root").alias("label")), "id", "left")
+    known = known.withColumn("label", F.coalesce("label", "id"))
+    heavy = known.groupBy("label").agg(F.sum("n_shingles").alias("w")).where(F.col("w") * 4 > TASK_SHINGLES)
+    heavy = heavy.select("label", F.concat(F.lit("="), F.col("label").cast("string")).alias("own"))
+    sized = known.join(heavy, "label", "left").select(
+        "id", "root", "n_shingles", F.coalesce("own", F.lit("")).alias("own"), size_class(F.col("n_shingles")).alias("size")
+    )
+    block = ["root", "own", "size", "part"]
+    placed = stored(spark, dealt(sized, block[:3]).select("id", F.struct(*block).alias("block")), "blocks")
+    blocks = stored(spark, placed.select("block", "block.root").distinct(), "block-list")
+    one, two = F.col("one"), F.col("two")
+    pairs = blocks.select("root", F.col("block").alias("one")).join(blocks.select("root", F.col("block").alias("two")), "root")
+    pairs = pairs.where(
+        (one <= two) & (F.abs(one["size"] - two["size"]) <= 1) & ((one["own"] != two["own"]) | (one["own"] == ""))
+    )
+    sides = pairs.select(F.struct("one", "two").alias("meeting"), F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
+    return placed.join(sides, "block").select("id", "meeting")
+
+
 def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id_col, n_shingles, component_id`` for every row of ``docs``.
 
@@ -160,22 +198,23 @@ def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     fields = f"id {id_type}, n_shingles long, signature string, need int, n_low int, keys array<long>"
     sketches = stored(spark, bodies.mapInPandas(_sketches, fields), "shingle-sets")
 
-    maybe = connected_components(spark, candidate_edges(sketches))
-    weights = maybe.join(sketches.select("id", "n_shingles"), "id").groupBy("root").agg(F.sum("n_shingles").alias("w"))
-    dealt = (F.col("w") * 2 / TASK_SHINGLES).cast("int") + 1
-    members = maybe.join(weights.select("root", dealt.alias("parts")), "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    meetings = members.select(
-        "id",
-        "root",
-        F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda j: F.struct(F.least("part", j).alias("p"), F.greatest("part", j).alias("q")))).alias("m"),
-    )
+    maybe = connected_components(spark, candidate_edges(sketches)).join(sketches.select("id", "n_shingles"), "id")
+    members = stored(spark, dealt(maybe, ["root"]), "candidate-groups")
     texts = docs.select(docs[id_col].alias("id"), docs[text].alias("text")).where("text IS NOT NULL")
-    links = (
-        meetings.join(texts, "id")
-        .groupBy("root", "m.p", "m.q")
-        .applyInPandas(_links, f"a {id_type}, b {id_type}")
-    )
-    linked = connected_components(spark, links)
+
+    def links(meetings: DataFrame) -> DataFrame:
+        """Links between the sets that share a value of ``meeting``."""
+        found = meetings.join(texts, "id").groupBy("meeting").applyInPandas(_links, f"a {id_type}, b {id_type}")
+        return stored(spark, found, "links")
+
+    # Part 0 meets every part.  A group that fits in one task has no other parts.
+    everywhere = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    found = links(members.select("id", F.explode(everywhere).alias("with"), "root").select("id", F.struct("root", "with").alias("meeting")))
+    linked = connected_components(spark, found)
+    rest = members.where("part > 0")
+    if not rest.isEmpty():
+        found = found.unionAll(links(open_meetings(spark, rest.select("id", "root", "n_shingles"), linked)))
+        linked = connected_components(spark, found)
 
     # A class joins the group of its first document.
     classes = (

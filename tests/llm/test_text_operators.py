@@ -282,12 +282,12 @@ def shingles(text: str | None) -> frozenset:
 
 def components(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {k: shingles(t) for k, t in texts.items()}
-    root = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    root, before = {k: k for k in sets}, None
+    while root != before:
+        before = root.copy()
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return root
 
 
@@ -304,3 +304,24 @@ def test_similar_documents_match_all_pairs(spark, docs, rows, nothing, monkeypat
     again = by_id(jaccard_join.similar_components(spark, spark.createDataFrame(rows, SCHEMA)))
     assert {k: r.component_id for k, r in again.items()} == want
     assert jaccard_join.similar_components(spark, nothing).count() == 0
+
+
+def test_large_groups_of_near_copies_keep_every_link(spark, monkeypatch):
+    """Copies of made-up texts with a few changed words, chained so that far ends link only through others."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for family in range(3):
+        text = words(120, 50 + family).split()
+        for i in range(40):
+            copy = text.copy()
+            for at in rng.choice(120, 1 + i % 3, replace=False):
+                copy[at] = f"new{i}"
+            rows.append((len(rows), " ".join(copy), None, None, "v"))
+            if i % 8 == 7:
+                text = copy
+    want = components({r[0]: r[1] for r in rows})
+    assert 3 <= len(set(want.values())) < 60
+    for most in (1500, 6000):
+        monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", most)
+        got = by_id(jaccard_join.similar_components(spark, spark.createDataFrame(rows, SCHEMA)))
+        assert {k: r.component_id for k, r in got.items()} == want
