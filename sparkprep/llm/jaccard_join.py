@@ -199,7 +199,7 @@ def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     sketches = stored(spark, bodies.mapInPandas(_sketches, fields), "shingle-sets")
 
     maybe = connected_components(spark, candidate_edges(sketches)).join(sketches.select("id", "n_shingles"), "id")
-    members = stored(spark, dealt(maybe, ["root"]), "candidate-groups")
+    members = dealt(maybe, ["root"])
     texts = docs.select(docs[id_col].alias("id"), docs[text].alias("text")).where("text IS NOT NULL")
 
     def links(meetings: DataFrame) -> DataFrame:
