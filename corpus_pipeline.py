@@ -18,14 +18,18 @@ from sparkprep.session import prepare, read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(spark, docs, docs.columns).where("kept").select(*docs.columns)
+    return quality_rules.sound_documents(spark, docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of nearly equal ones."""
+    """The first document of every group of nearly equal ones.
+
+    Rows without an id belong to no group; of those with equal texts, one stays.
+    Rows that repeat an id with another text stay or go together.
+    """
     groups = jaccard_join.similar_components(spark, docs)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

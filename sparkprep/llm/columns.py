@@ -31,6 +31,11 @@ def split_words(text: Column, separators: str) -> Column:
     return F.filter(pieces, lambda w: w != "")
 
 
+def row_key(docs: DataFrame, id_col: str, text: str) -> Column:
+    """Tells rows apart by id and text, also where ids repeat or are null."""
+    return F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text]).alias("text_hash"))
+
+
 def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared scratch space and read it back.
 

@@ -8,8 +8,9 @@ of bounded size, however large the benchmark is.  Each document's windows are
 looked up in it, and every hit is verified word by word.
 
 Null or word-free texts have no words and no hits.  Items without words are
-never found.  Rows that repeat a document id count as one document, whose hits
-are those of the row with most words first.  Empty tables on either side give
+never found.  Rows that repeat a document id are reported as one document, with
+the most words of any of them and the hits of all.  The functions that remove
+something judge each row by its own text.  Empty tables on either side give
 clean or no documents.
 """
 
@@ -20,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.columns import ascii_lower, let, split_words
+from sparkprep.llm.columns import ascii_lower, let, row_key, split_words
 
 WINDOW = 13
 #: Share of hit words, as 1 in N, from which a document counts as contaminated.
@@ -127,22 +128,26 @@ def covered_words(windows: Column) -> Column:
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without contaminated documents; all columns stay as they are."""
-    bad = contamination(spark, docs, items, id_col, text).where("contaminated").select(F.col(id_col).alias("_bad"))
-    return docs.join(bad, docs[id_col].eqNullSafe(F.col("_bad")), "left_anti")
+    key = row_key(docs, id_col, text)
+    found = contamination(spark, docs.select(key.alias("_key"), docs[text].alias("_text")), items, "_key", "_text")
+    bad = found.where("contaminated").select("_key")
+    return docs.join(bad, key == bad["_key"], "left_anti")
 
 
 def remove_spans(spark: SparkSession, docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the hit words and the separators after them cut from the text."""
-    hits = contamination(spark, docs, items, id_col, text).where("n_hit > 0").select(F.col(id_col).alias("_id"), "hit_starts")
-    joined = docs.join(hits, docs[id_col].eqNullSafe(F.col("_id")), "left")
+    key = row_key(docs, id_col, text)
+    found = contamination(spark, docs.select(key.alias("_key"), docs[text].alias("_text")), items, "_key", "_text")
+    hits = found.where("n_hit > 0").select("_key", "hit_starts")
+    joined = docs.join(hits, key == hits["_key"], "left")
     # Text up to each word's start, so that words and their positions match the scan.
     pieces = F.regexp_extract_all(docs[text], F.lit(rf"^{SEPARATORS_RAW}+|{WORDS_RAW}+{SEPARATORS_RAW}*"), F.lit(0))
     lead = F.when(F.regexp_like(docs[text], F.lit(f"^{SEPARATORS_RAW}")), 1).otherwise(0)
     kept = F.filter(
         pieces,
-        lambda p, i: ~F.exists("hit_starts", lambda w: (i - lead >= w["at"]) & (i - lead < w["at"] + w["length"])),
+        lambda p, i: ~F.exists(hits["hit_starts"], lambda w: (i - lead >= w["at"]) & (i - lead < w["at"] + w["length"])),
     )
-    clean = F.when(F.col("hit_starts").isNull(), docs[text]).otherwise(F.array_join(kept, ""))
+    clean = F.when(hits["hit_starts"].isNull(), docs[text]).otherwise(F.array_join(kept, ""))
     return joined.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])
 
 

@@ -60,7 +60,8 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 def is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in DROPPED or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    # An article inside the article is a reader comment or a teaser where its names say so.
+    if not attributes or tag in ("html", "body", "main") or (tag == "article" and not in_article):
         return False
     names = {w.lower() for v in NAMES.findall(attributes) for w in WORD.findall(v)}
     return bool(names & FRAME) or bool(HIDDEN.search(attributes))

@@ -192,8 +192,10 @@ def _predict(model: Model):
                 continue
             p = np.concatenate(parts)
             best, score = p.argmax(axis=1), p.max(axis=1)
-            names = [model.languages[b] if s > 0 else UNKNOWN for b, s in zip(best, score)]
-            yield pdf.assign(lang_pred=names, score=np.minimum(score, 1.0))
+            # Words of numerals such as fractions have a score, but no letter.
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in texts])
+            names = [model.languages[b] if known else UNKNOWN for b, known in zip(best, lettered)]
+            yield pdf.assign(lang_pred=names, score=np.where(lettered, np.minimum(score, 1.0), 0.0))
 
     return run
 

@@ -8,9 +8,10 @@ A word's probability has two factors.  The network gives that of its class:
 each very frequent word is a class of its own, all others share classes by their
 endings.  Word counts over the whole corpus give the word's share of its class.
 
-Training goes over the whole corpus too: every partition improves the shared
-weights on its own part of the documents, and the results are averaged by the
-number of words behind them.  Only the averaged weights and a vocabulary of
+Training reads a fixed share of the documents (``PASSES`` of ``TRAIN_ONE_IN``
+parts), so it grows with the corpus: every partition improves the shared weights
+on its own documents, and the results are averaged by the number of words behind
+them.  Only the averaged weights and a vocabulary of
 bounded size (``VOCABULARY``) pass through the driver.
 
 Null and word-free texts have no words and the score 0.  Rows are scored one by

@@ -152,8 +152,8 @@ def group_limits(rows: DataFrame) -> DataFrame:
     )
 
 
-def judge(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """The ``keep`` columns with counts, ``base_failed`` and ``kept`` for every row.
+def _judged(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str, source: str, text: str) -> DataFrame:
+    """The ``keep`` columns as ``row``, the counts, ``base_failed`` and ``kept``.
 
     Corpora with fewer than ``MIN_GROUP`` sound documents have no limits, and
     only the fixed rules apply.
@@ -166,7 +166,7 @@ def judge(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str = "la
         [(F.col(m) >= F.col(f"limits.{m}.low")) & (F.col(m) <= F.col(f"limits.{m}.high")) for m in MEASURES],
     )
     return joined.select(
-        "row.*",
+        "row",
         "n_words",
         "word_chars",
         "n_symbols",
@@ -175,3 +175,14 @@ def judge(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str = "la
         "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"),
     )
+
+
+def judge(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
+    """The ``keep`` columns with counts, ``base_failed`` and ``kept`` for every row."""
+    judged = _judged(spark, docs, keep, lang, source, text)
+    return judged.select("row.*", *judged.columns[1:])
+
+
+def sound_documents(spark: SparkSession, docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass; all columns stay as they are."""
+    return _judged(spark, docs, docs.columns, lang, source, text).where("kept").select("row.*")

@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a third of them is never learned from."""
     prepare(spark)
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.pmod(F.crc32(docs["doc_id"].cast("string").cast("binary")), F.lit(3)) == 1
+    held_out = F.coalesce(F.pmod(F.crc32(docs["doc_id"].cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
     labelled = language_crf.identify(spark, docs.withColumn("held_out", held_out), ~held_out, ["doc_id", "held_out"])
     return labelled.select("doc_id", "held_out", "lang_pred", "score")
 

@@ -12,6 +12,7 @@ reported only where ownership says that they are live.
 
 Null texts are empty and have no spans.  Rows are scanned one by one; rows that
 repeat an id are merged into one result whose spans are those of all of them.
+Redaction treats each row by its own text, whatever its id.
 An empty table gives an empty result.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.columns import let, stored
+from sparkprep.llm.columns import let, row_key, stored
 
 #: Kind: pattern, least length, capture group that the length holds for (0: the whole match).
 NAMED = {
@@ -154,11 +155,17 @@ def redact(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", owner:
 
     Overlapping spans become one mark.
     """
-    spans = scan(spark, docs, id_col, owner, repository, text).where(F.size("spans") > 0)
-    joined = docs.join(spans.select(F.col(id_col).alias("_id"), F.col("spans").alias("_spans")), F.col(id_col) == F.col("_id"), "left")
+    key = row_key(docs, id_col, text)
+    bodies = docs.select(
+        key.alias("_key"), docs[owner].alias("_owner"), docs[repository].alias("_repository"), docs[text].alias("_text")
+    )
+    found = scan(spark, bodies, "_key", "_owner", "_repository", "_text").where(F.size("spans") > 0)
+    found = found.select("_key", F.col("spans").alias("_spans"))
+    joined = docs.join(found, key == found["_key"], "left")
+    body, spans = docs[text], found["_spans"]
 
     def cut(acc: Column, s: Column) -> Column:
-        gap = F.substring(F.col(text), acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+        gap = F.substring(body, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
         fresh = s["start"] >= acc["at"]
         return F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
@@ -166,6 +173,6 @@ def redact(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", owner:
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda acc: F.concat(acc["out"], F.substring(F.col(text), acc["at"] + 1, F.char_length(F.col(text))))
-    clean = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.aggregate("_spans", start, cut, rest))
+    rest = lambda acc: F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.char_length(body)))
+    clean = F.when(spans.isNull(), body).otherwise(F.aggregate(spans, start, cut, rest))
     return joined.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])

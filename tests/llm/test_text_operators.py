@@ -157,7 +157,7 @@ def test_language_model_labels_held_out_texts(spark, small_dir):
     from pyspark.sql import functions as F
 
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    extra = spark.createDataFrame([(-1, None, "en", "s", 0), (-2, "12 ...", "en", "s", 0)], docs.schema)
+    extra = spark.createDataFrame([(-1, None, "en", "s", 0), (-2, "12 ½ ...", "en", "s", 0)], docs.schema)
     even = F.col("doc_id") % 2 == 0
     got = language_crf.identify(spark, docs.unionAll(extra), even, ["doc_id", "lang"]).collect()
     judged = [r for r in got if r.doc_id > 0 and r.doc_id % 2 and r.lang_pred != "und"]
@@ -269,10 +269,12 @@ def test_main_text_of_pages(spark):
         "<p>First   part,\n with <a href=2>a link</a> and <b>bold text.<p>Second part, which is a little longer than the first.</div>"
         '<section id="comments"><p>A reader comment that is long enough to look like an article of its own.</p></section><footer>&copy; x</footer>'
     )
-    pages = spark.createDataFrame([(1, page), (1, page), (2, None), (3, ""), (4, "plain text")], "page_id long, html string")
+    nested = "<body><article class=post><p>The article's own text, long enough to count.</p><article class=comment><p>A reader's made-up view of it.</p></article></article></body>"
+    pages = spark.createDataFrame([(1, page), (1, page), (2, None), (3, ""), (4, "plain text"), (5, nested)], "page_id long, html string")
     got = html_text.extract_text(pages, ["page_id"]).collect()
     want = "Title & more\n\nFirst part, with a link and bold text.\n\nSecond part, which is a little longer than the first."
-    assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (4, "plain text", 10)]
+    own = "The article's own text, long enough to count."
+    assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (4, "plain text", 10), (5, own, len(own))]
 
 
 def shingles(text: str | None) -> frozenset:
