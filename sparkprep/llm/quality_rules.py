@@ -159,7 +159,8 @@ def _judged(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str, so
     only the fixed rules apply.
     """
     rows = stored(spark, measured(docs, keep, lang, source, text), "quality-measures")
-    limits = group_limits(rows)
+    # Written first, so that its true size decides whether the documents must be shuffled to meet it.
+    limits = stored(spark, group_limits(rows), "quality-limits")
     joined = rows.join(limits, ["g_lang", "g_source"], "left")
     inside = reduce(
         lambda a, b: a & b,
