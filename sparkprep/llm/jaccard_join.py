@@ -134,21 +134,23 @@ def candidate_edges(sketches: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` that connect all sets which may link, over index entries."""
     first = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("id")).select("id")
     sets = sketches.join(first, "id", "left_semi")
-    entries = sets.select("id", "n_shingles", "need", "n_low", F.explode("keys").alias("key"))
+    # ``due``: entries that the index needs of a set, if none of its low shingles were shared.
+    due = F.col("need") - F.col("n_low")
+    entries = sets.select("id", size_class(F.col("n_shingles")).alias("size"), due.alias("due"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("f")).where("f > 1")
     low = F.col("key") < LIMIT
     ranked = (
         entries.join(shared, "key")
-        .groupBy("id", "n_shingles", "need", "n_low")
+        .groupBy("id", "size", "due")
         .agg(
             F.sort_array(F.collect_list(F.struct((~low).alias("late"), "f", "key"))).alias("order"),
             F.count(F.when(low, 1)).cast("int").alias("n_low_shared"),
         )
     )
     # Shingles of no other set come first in the order and need no entry.
-    take = F.greatest(F.col("need") - (F.col("n_low") - F.col("n_low_shared")), F.lit(0))
+    take = F.greatest(F.col("due") + F.col("n_low_shared"), F.lit(0))
     index = (
-        ranked.select("id", size_class(F.col("n_shingles")).alias("size"), F.explode(F.slice("order", F.lit(1), take)).alias("e"))
+        ranked.select("id", "size", F.explode(F.slice("order", F.lit(1), take)).alias("e"))
         .select("id", F.col("e.key").alias("key"), F.explode(F.array("size", F.col("size") + 1)).alias("block"))
     )
     lists = index.groupBy("key", "block").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
