@@ -44,7 +44,8 @@ _LIMIT = (1 << 64) // COUNTED_SHARE
 LIMIT = _LIMIT - (1 << 63)
 #: Shingles of all sets that one task compares with each other.
 TASK_SHINGLES = 3_000_000
-TEXT_CHUNK = 4_000_000
+#: Text hashed at once; hashing takes some fifty times its size in memory.
+TEXT_CHUNK = 1_000_000
 
 
 def indexed_length(n: int) -> int:
@@ -118,7 +119,8 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(pdf: pd.DataFrame) -> pd.DataFrame:
-    sets = shingle_sets([t.encode() for t in pdf["text"]])
+    texts = [t.encode() for t in pdf["text"]]
+    sets = [s for part in chunks([len(t) for t in texts], TEXT_CHUNK) for s in shingle_sets(texts[part])]
     ids = pdf["id"].to_numpy()
     group = linked_groups(sets)
     root = pd.Series(ids).groupby(group).transform("min").to_numpy()
