@@ -16,6 +16,11 @@ from sparkprep.llm.columns import stored
 from sparkprep.session import prepare, read_table
 
 
+#: Near copies share so many percent of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return quality_rules.sound_documents(spark, docs)
@@ -27,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without an id belong to no group; of those with equal texts, one stays.
     Rows that repeat an id with another text stay or go together.
     """
-    groups = jaccard_join.similar_components(spark, docs)
+    groups = jaccard_join.similar_components(spark, docs, width=COPY_WORDS, percent=COPY_PERCENT)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 

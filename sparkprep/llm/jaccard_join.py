@@ -1,8 +1,8 @@
 """Exact similarity join of documents on their sets of word n-grams.
 
-Two documents link when their sets of three-word shingles have a Jaccard
-similarity of 0.9 or more.  The result names the group of documents that links
-connect, without listing the pairs.
+Two documents link when their sets of shingles (runs of ``width`` words) have a
+Jaccard similarity of ``percent`` or more: by default three words and 90 %.  The
+result names the group of documents that links connect, without listing the pairs.
 
 How work is skipped, and nothing lost:
 
@@ -35,39 +35,45 @@ from sparkprep.llm.columns import stored
 from sparkprep.llm.components import connected_components
 from sparkprep.llm.hashing import chunks, mix, shingle_sets
 
+WIDTH = 3
 MIN_PERCENT = 90
-#: Shingles whose frequency is counted: those in the lowest part of the hash range.
-COUNTED_SHARE = 5
 _SIGN = np.uint64(1 << 63)
-_LIMIT = (1 << 64) // COUNTED_SHARE
-#: The same limit after the shift to signed values, which keeps the order.
-LIMIT = _LIMIT - (1 << 63)
 #: Shingles of all sets that one task compares with each other.
 TASK_SHINGLES = 3_000_000
 #: Text hashed at once; hashing takes some fifty times its size in memory.
 TEXT_CHUNK = 1_000_000
 
 
-def indexed_length(n: int) -> int:
+def indexed_length(n: int, percent: int) -> int:
     """Of any ``n`` elements in a common order, a linked set shares one of so many first ones."""
-    return n - -(-MIN_PERCENT * n // 100) + 1
+    return n - -(-percent * n // 100) + 1
 
 
-def _sketches(batches):
+def counted_limit(percent: int) -> int:
+    """Shingles with lower hashes are counted first: a tenth more of them than the index needs."""
+    return (1 << 64) * min(110 - percent, 99) // 100
+
+
+def _sketches(width: int, percent: int):
     """Per document: set size, signature of the set, and the shingles to count."""
-    for pdf in batches:
-        texts = [b"" if t is None else bytes(t) for t in pdf["text"]]
-        for part in chunks([len(t) for t in texts], TEXT_CHUNK):
-            rows = []
-            for s in shingle_sets(texts[part]):
-                low = int(np.searchsorted(s, np.uint64(_LIMIT)))
-                need = indexed_length(len(s)) if len(s) else 0
-                keys = s[:low] if low >= need else s
-                signature = (int(s.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(s))), len(s))
-                rows.append((len(s), "%x-%x-%x" % signature, need, low, (keys ^ _SIGN).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "signature", "need", "n_low", "keys"])
-            out.insert(0, "id", pdf["id"].iloc[part].to_numpy())
-            yield out
+    limit = np.uint64(counted_limit(percent))
+
+    def run(batches):
+        for pdf in batches:
+            texts = [b"" if t is None else bytes(t) for t in pdf["text"]]
+            for part in chunks([len(t) for t in texts], TEXT_CHUNK):
+                rows = []
+                for s in shingle_sets(texts[part], width):
+                    low = int(np.searchsorted(s, limit))
+                    need = indexed_length(len(s), percent) if len(s) else 0
+                    keys = s[:low] if low >= need else s
+                    signature = (int(s.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(s))), len(s))
+                    rows.append((len(s), "%x-%x-%x" % signature, need, low, (keys ^ _SIGN).view(np.int64)))
+                out = pd.DataFrame(rows, columns=["n_shingles", "signature", "need", "n_low", "keys"])
+                out.insert(0, "id", pdf["id"].iloc[part].to_numpy())
+                yield out
+
+    return run
 
 
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -78,7 +84,7 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return offsets + np.arange(int(lengths.sum()))
 
 
-def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Number of the linked group of each set, by exact overlaps.
 
     Sets are taken in the order in which links lead to them, so that the next
@@ -113,34 +119,37 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
                 gone = np.setdiff1d(tokens[last], tokens[now], assume_unique=True)
                 shared = shared + overlaps(new) - overlaps(gone)
             last, group[now], reached[now] = now, seed, False
-            links = 100 * shared >= MIN_PERCENT * (sizes + sizes[now] - shared)
+            links = 100 * shared >= percent * (sizes + sizes[now] - shared)
             reached |= links & (group < 0)
     return group
 
 
-def _links(pdf: pd.DataFrame) -> pd.DataFrame:
-    texts = [t.encode() for t in pdf["text"]]
-    sets = [s for part in chunks([len(t) for t in texts], TEXT_CHUNK) for s in shingle_sets(texts[part])]
-    ids = pdf["id"].to_numpy()
-    group = linked_groups(sets)
-    root = pd.Series(ids).groupby(group).transform("min").to_numpy()
-    return pd.DataFrame({"a": ids, "b": root})[ids != root]
+def _links(width: int, percent: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        texts = [t.encode() for t in pdf["text"]]
+        sets = [s for part in chunks([len(t) for t in texts], TEXT_CHUNK) for s in shingle_sets(texts[part], width)]
+        ids = pdf["id"].to_numpy()
+        group = linked_groups(sets, percent)
+        root = pd.Series(ids).groupby(group).transform("min").to_numpy()
+        return pd.DataFrame({"a": ids, "b": root})[ids != root]
+
+    return run
 
 
-def size_class(n: Column) -> Column:
+def size_class(n: Column, percent: int) -> Column:
     """Class of a set's size; linked sets lie in the same or in neighbouring classes."""
-    return F.floor(F.log(n) / -np.log(MIN_PERCENT / 100)).cast("int")
+    return F.floor(F.log(n) / -np.log(percent / 100)).cast("int")
 
 
-def candidate_edges(sketches: DataFrame) -> DataFrame:
+def candidate_edges(sketches: DataFrame, percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect all sets which may link, over index entries."""
     first = sketches.where("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("id")).select("id")
     sets = sketches.join(first, "id", "left_semi")
     # ``due``: entries that the index needs of a set, if none of its low shingles were shared.
     due = F.col("need") - F.col("n_low")
-    entries = sets.select("id", size_class(F.col("n_shingles")).alias("size"), due.alias("due"), F.explode("keys").alias("key"))
+    entries = sets.select("id", size_class(F.col("n_shingles"), percent).alias("size"), due.alias("due"), F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("f")).where("f > 1")
-    low = F.col("key") < LIMIT
+    low = F.col("key") < counted_limit(percent) - (1 << 63)  # keys are shifted to signed values, in the same order
     ranked = (
         entries.join(shared, "key")
         .groupBy("id", "size", "due")
@@ -166,7 +175,7 @@ def dealt(members: DataFrame, group: list[str]) -> DataFrame:
     return members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
 
 
-def open_meetings(spark: SparkSession, members: DataFrame, linked: DataFrame) -> DataFrame:
+def open_meetings(spark: SparkSession, members: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
     """``id, meeting`` for all sets of large groups that may still link and are not yet connected.
 
     Sets of a large linked group form blocks of their own, which never meet each
@@ -178,7 +187,7 @@ def open_meetings(spark: SparkSession, members: DataFrame, linked: DataFrame) ->
     heavy = known.groupBy("label").agg(F.sum("n_shingles").alias("w")).where(F.col("w") * 4 > TASK_SHINGLES)
     heavy = heavy.select("label", F.concat(F.lit("="), F.col("label").cast("string")).alias("own"))
     sized = known.join(heavy, "label", "left").select(
-        "id", "root", "n_shingles", F.coalesce("own", F.lit("")).alias("own"), size_class(F.col("n_shingles")).alias("size")
+        "id", "root", "n_shingles", F.coalesce("own", F.lit("")).alias("own"), size_class(F.col("n_shingles"), percent).alias("size")
     )
     block = ["root", "own", "size", "part"]
     placed = stored(spark, dealt(sized, block[:3]).select("id", F.struct(*block).alias("block")), "blocks")
@@ -192,7 +201,9 @@ def open_meetings(spark: SparkSession, members: DataFrame, linked: DataFrame) ->
     return placed.join(sides, "block").select("id", "meeting")
 
 
-def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_components(
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = MIN_PERCENT
+) -> DataFrame:
     """``id_col, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the least id that links reach, the row's own included.
@@ -200,15 +211,15 @@ def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     id_type = docs.schema[id_col].dataType.simpleString()
     bodies = docs.select(docs[id_col].alias("id"), docs[text].cast("binary").alias("text"))
     fields = f"id {id_type}, n_shingles long, signature string, need int, n_low int, keys array<long>"
-    sketches = stored(spark, bodies.mapInPandas(_sketches, fields), "shingle-sets")
+    sketches = stored(spark, bodies.mapInPandas(_sketches(width, percent), fields), "shingle-sets")
 
-    maybe = connected_components(spark, candidate_edges(sketches)).join(sketches.select("id", "n_shingles"), "id")
+    maybe = connected_components(spark, candidate_edges(sketches, percent)).join(sketches.select("id", "n_shingles"), "id")
     members = stored(spark, dealt(maybe, ["root"]), "candidate-groups")
     texts = docs.select(docs[id_col].alias("id"), docs[text].alias("text")).where("text IS NOT NULL")
 
     def links(meetings: DataFrame) -> DataFrame:
         """Links between the sets that share a value of ``meeting``."""
-        found = meetings.join(texts, "id").groupBy("meeting").applyInPandas(_links, f"a {id_type}, b {id_type}")
+        found = meetings.join(texts, "id").groupBy("meeting").applyInPandas(_links(width, percent), f"a {id_type}, b {id_type}")
         return stored(spark, found, "links")
 
     # Part 0 meets every part.  A group that fits in one task has no other parts.
@@ -217,7 +228,7 @@ def similar_components(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     linked = connected_components(spark, found)
     rest = members.where("part > 0")
     if not rest.isEmpty():
-        found = found.unionAll(links(open_meetings(spark, rest.select("id", "root", "n_shingles"), linked)))
+        found = found.unionAll(links(open_meetings(spark, rest.select("id", "root", "n_shingles"), linked, percent)))
         linked = connected_components(spark, found)
 
     # A class joins the group of its first document.

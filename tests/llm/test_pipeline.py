@@ -57,3 +57,11 @@ def test_empty_tables_pass_through(spark, folder, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_copies_with_a_few_changed_words_are_dropped(spark, folder):
+    """Four changes in 200 made-up words: 81 % alike in runs of five words, 89 % in runs of three."""
+    copy = prose(20).split()
+    copy[20:180:40] = ["changed"] * 4
+    docs = spark.createDataFrame([(1, prose(20)), (2, " ".join(copy)), (3, prose(21))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, folder).collect()) == [1, 3]

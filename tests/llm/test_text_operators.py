@@ -277,14 +277,14 @@ def test_main_text_of_pages(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (4, "plain text", 10), (5, own, len(own))]
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, width: int = 3) -> frozenset:
     ws = (text or "").encode().lower().split()
-    return frozenset(tuple(ws[i : i + 3]) for i in range(len(ws) - 2)) if len(ws) > 2 else frozenset([tuple(ws)] if ws else [])
+    return frozenset(tuple(ws[i : i + width]) for i in range(len(ws) - width + 1)) if len(ws) >= width else frozenset([tuple(ws)] if ws else [])
 
 
-def components(texts: dict[int, str | None]) -> dict[int, int]:
-    sets = {k: shingles(t) for k, t in texts.items()}
-    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+def components(texts: dict[int, str | None], width: int = 3, percent: int = 90) -> dict[int, int]:
+    sets = {k: shingles(t, width) for k, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     root, before = {k: k for k in sets}, None
     while root != before:
         before = root.copy()
@@ -327,3 +327,20 @@ def test_large_groups_of_near_copies_keep_every_link(spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", most)
         got = by_id(jaccard_join.similar_components(spark, spark.createDataFrame(rows, SCHEMA)))
         assert {k: r.component_id for k, r in got.items()} == want
+
+
+def test_similarity_takes_other_widths_and_limits(spark, rows, monkeypatch):
+    """Made-up texts cut shorter step by step, and copies with ever more changed words."""
+    chain = words(300, 8).split()
+    texts = [" ".join(chain[: 300 - 25 * i]) for i in range(9)]
+    for n in range(1, 9):
+        copy = words(200, 9).split()
+        copy[10 : 10 + 20 * n : 20] = [f"new{n}"] * n
+        texts.append(" ".join(copy))
+    rows = rows + [(100 + i, t, "en", "s", "v") for i, t in enumerate(texts)]
+    want = components({r[0]: r[1] for r in rows}, 5, 80)
+    assert want != components({r[0]: r[1] for r in rows})
+    for most in (jaccard_join.TASK_SHINGLES, 700):
+        monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", most)
+        got = by_id(jaccard_join.similar_components(spark, spark.createDataFrame(rows, SCHEMA), width=5, percent=80))
+        assert {k: r.component_id for k, r in got.items()} == want
