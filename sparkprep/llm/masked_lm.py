@@ -8,10 +8,9 @@ A word's probability has two factors.  The network gives that of its class:
 each very frequent word is a class of its own, all others share classes by their
 endings.  Word counts over the whole corpus give the word's share of its class.
 
-Training reads a fixed share of the documents (``PASSES`` of ``TRAIN_ONE_IN``
-parts), so it grows with the corpus: every partition improves the shared weights
-on its own documents, and the results are averaged by the number of words behind
-them.  Only the averaged weights and a vocabulary of
+Training reads every document once, in ``PASSES`` parts: every partition improves
+the shared weights on its own documents, and the results are averaged by the
+number of words behind them.  Only the averaged weights and a vocabulary of
 bounded size (``VOCABULARY``) pass through the driver.
 
 Null and word-free texts have no words and the score 0.  Rows are scored one by
@@ -41,8 +40,7 @@ CLASSES = 1 + OWN_CLASS + ENDINGS
 #: Words seen on either side.
 REACH = 3
 HIDDEN = 24
-#: Each pass trains on another document in so many.
-TRAIN_ONE_IN = 16
+#: Each pass trains on another part of the documents; together they read all.
 PASSES = 2
 BATCH_WORDS = 1024
 TEXT_CHUNK = 1_500_000
@@ -171,8 +169,13 @@ def improve(weights: np.ndarray, context: np.ndarray, target: np.ndarray, memory
         error[np.arange(len(pick)), target[pick]] -= 1
         error /= len(pick)
         back = (error @ out.T) * (1 - hidden**2)
+        # Rows of the input table that occur together are summed in one go.
+        used = context[pick].ravel()
+        by_row = np.argsort(used, kind="stable")
+        used = used[by_row]
+        first = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1]]))
         d_table[:] = 0
-        np.add.at(d_table, context[pick].ravel(), np.repeat(back, context.shape[1], axis=0))
+        d_table[used[first]] = np.add.reduceat(back[by_row // context.shape[1]], first, axis=0)
         d_bias[:], d_out[:], d_out_bias[:] = back.sum(axis=0), hidden.T @ error, error.sum(axis=0)
         memory += slope**2
         weights -= rate * slope / np.sqrt(memory)
@@ -194,10 +197,10 @@ def _train(weights: np.ndarray, vocab: Vocabulary):
 
 
 def train(spark: SparkSession, docs: DataFrame, vocab: Vocabulary, order: str = "doc_id", text: str = "text") -> np.ndarray:
-    """Weights averaged over all partitions, after ``PASSES`` passes."""
+    """Weights averaged over all partitions, after every document was read once."""
     weights = initial_weights()
     for turn in range(PASSES):
-        part = docs.where(F.pmod(F.xxhash64(docs[order]), F.lit(TRAIN_ONE_IN)) == turn).select(docs[text].alias("text"))
+        part = docs.where(F.pmod(F.xxhash64(docs[order]), F.lit(PASSES)) == turn).select(docs[text].alias("text"))
         tuned = part.mapInPandas(_train(weights, vocab), "n long, weights array<float>")
         mean = (
             tuned.select("n", F.posexplode("weights").alias("i", "w"))

@@ -217,6 +217,15 @@ def test_likelihood_prefers_text_like_the_corpus(spark, small_dir, docs, nothing
     assert masked_lm.score_documents(spark, nothing, ["doc_id"]).count() == 0
 
 
+def test_training_reads_every_document(spark, docs, rows, monkeypatch):
+    read = []
+    monkeypatch.setattr(masked_lm, "_train", lambda weights, vocab: lambda batches: (b[["text"]] for b in batches))
+    whole = type(docs).mapInPandas
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda df, f, fields: read.extend(r.text for r in df.collect()) or whole(df.limit(0), f, fields))
+    masked_lm.train(spark, docs, None)
+    assert Counter(read) == Counter(r[1] for r in rows)
+
+
 def test_quality_counts_match_a_recount(spark, rows, docs, nothing):
     got = by_id(quality_rules.judge(spark, docs, ["doc_id", "value"]))
     for doc_id, text, *_ in rows:
