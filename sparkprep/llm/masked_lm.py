@@ -10,8 +10,11 @@ endings.  Word counts over the whole corpus give the word's share of its class.
 
 Training reads every document once, in ``PASSES`` parts: every partition improves
 the shared weights on its own documents, and the results are averaged by the
-number of words behind them.  Only the averaged weights and a vocabulary of
-bounded size (``VOCABULARY``) pass through the driver.
+number of words behind them.
+
+Every word has its own count.  Those of the most frequent words travel with the
+network, since a join on them would gather a large share of the corpus at single
+keys; all others stay in a table that is joined with the words of the documents.
 
 Null and word-free texts have no words and the score 0.  Rows are scored one by
 one, so repeated rows give repeated results; an empty table gives none.
@@ -28,10 +31,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.columns import SPACE, split_words, stored
+from sparkprep.llm.columns import stored
 from sparkprep.llm.hashing import chunks, word_spans
 
-#: Words whose own counts are kept; rarer ones share what is left of their class.
+#: Words whose counts travel with the network; those of all others are joined.
 VOCABULARY = 20_000
 OWN_CLASS = 95
 ENDINGS = 32
@@ -48,12 +51,12 @@ TEXT_CHUNK = 1_500_000
 
 @dataclass
 class Vocabulary:
-    """Listed words, in order of their hashes, and what holds for all others."""
+    """The most frequent words, in order of their hashes, and the size of every class."""
 
     hashes: np.ndarray
     classes: np.ndarray
     shares: np.ndarray  # log of each word's share of its class
-    rare: np.ndarray  # log of the share of each unlisted word, by class
+    totals: np.ndarray  # log of the number of words in each class
 
 
 #: Class of every ending: two bytes, or one for words of one byte (the last 256).
@@ -68,34 +71,44 @@ def ending_classes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return ENDING_CLASS[np.where(ends - starts > 1, data[ends - 2] * 256 + last, 65536 + last)]
 
 
-def vocabulary(spark: SparkSession, docs: DataFrame, text: str = "text") -> Vocabulary:
-    """Word counts of the whole corpus, reduced to a vocabulary of bounded size."""
-    words = docs.select(F.explode(split_words(F.lower(docs[text]), SPACE)).alias("word"))
-    counts = stored(spark, words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    ending = F.pmod(F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)), F.lit(ENDINGS)).cast("int")
-    mass = counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # ENDINGS rows
+def _counted(batches):
+    """Hash, ending class and count of the distinct words of some texts at a time."""
+    for pdf in batches:
+        texts = pdf["text"].tolist()
+        for part in chunks([len(t or "") for t in texts], TEXT_CHUNK):
+            joined, starts, ends, hashes, _ = word_spans([(t or "").lower().encode() for t in texts[part]])
+            word, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            yield pd.DataFrame({"word": word.view(np.int64), "ending": ending_classes(joined, starts[first], ends[first]), "n": n})
+
+
+def word_counts(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
+    """``word`` (its hash), ``ending`` class and count ``n`` of every word of the corpus."""
+    found = docs.select(docs[text].alias("text")).mapInPandas(_counted, "word long, ending int, n long")
+    return stored(spark, found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
+
+
+def most_frequent(counts: DataFrame) -> Vocabulary:
+    """The part of the word counts that travels with the network."""
+    mass = counts.groupBy("ending").agg(F.sum("n").alias("n")).collect()  # ENDINGS rows
     listed = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    return build_vocabulary({r["e"]: (r["n"], r["words"]) for r in mass}, [(r["word"], r["n"]) for r in listed])
-
-
-def build_vocabulary(mass: dict[int, tuple[int, int]], listed: list[tuple[str, int]]) -> Vocabulary:
-    """From the word total and distinct words of each ending, and the most frequent words."""
-    joined, starts, ends, hashes, _ = word_spans([w.encode() for w, _ in listed])
-    counts = np.array([n for _, n in listed], float)
-    ending = ending_classes(joined, starts, ends)
-    left = np.zeros((CLASSES, 2))
-    for e, of_ending in mass.items():
-        left[1 + OWN_CLASS + e] = of_ending
-    each = np.stack([counts, np.ones(len(counts))], axis=1)
-    np.subtract.at(left, ending[:OWN_CLASS], each[:OWN_CLASS])
-    # One more occurrence than counted leaves room for words never seen.
-    total = left[:, 0] + 1
-    np.subtract.at(left, ending[OWN_CLASS:], each[OWN_CLASS:])
+    hashes = np.array([r["word"] for r in listed], np.int64).view(np.uint64)
+    ending = np.array([r["ending"] for r in listed], np.int64)
+    n = np.array([r["n"] for r in listed], float)
     own = np.arange(len(listed)) < OWN_CLASS
     classes = np.where(own, 1 + np.arange(len(listed)), ending)
-    shares = np.where(own, 0.0, np.log(counts / total[ending]))
+    # One more occurrence than counted leaves room for words never seen.
+    total = np.ones(CLASSES)
+    for r in mass:
+        total[r["ending"]] += r["n"]
+    np.subtract.at(total, ending[own], n[own])
+    shares = np.where(own, 0.0, np.log(n / total[ending]))
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], classes[order], shares[order], np.log((left[:, 0] + 1) / (left[:, 1] + 1) / total))
+    return Vocabulary(hashes[order], classes[order], shares[order], np.log(total))
+
+
+def vocabulary(spark: SparkSession, docs: DataFrame, text: str = "text") -> Vocabulary:
+    """The most frequent words of ``docs``."""
+    return most_frequent(word_counts(spark, docs, text))
 
 
 def initial_weights(seed: int = 11) -> np.ndarray:
@@ -111,16 +124,34 @@ def _unpacked(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return weights[:a].reshape(2 * REACH * CLASSES, HIDDEN), weights[a:b], weights[b:c].reshape(HIDDEN, CLASSES), weights[c:]
 
 
-def classes_of(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class and share (log) of every word, and the number of words of each text."""
+def looked_up(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Class and share (log) of every word, the number of words of each text, hashes, and which words are listed.
+
+    The share of an unlisted word is that of a word seen once.
+    """
     joined, starts, ends, hashes, first = word_spans([(t or "").lower().encode() for t in texts])
     classes = ending_classes(joined, starts, ends)
-    shares = vocab.rare[classes]
+    shares = -vocab.totals[classes]
+    listed = np.zeros(len(hashes), bool)
     if len(vocab.hashes):
         at = np.minimum(np.searchsorted(vocab.hashes, hashes), len(vocab.hashes) - 1)
         listed = vocab.hashes[at] == hashes
         classes[listed], shares[listed] = vocab.classes[at[listed]], vocab.shares[at[listed]]
-    return classes, shares, np.diff(first)
+    return classes, shares, np.diff(first), hashes, listed
+
+
+def classes_of(texts: list[str | None], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class and share (log) of every word, and the number of words of each text."""
+    return looked_up(texts, vocab)[:3]
+
+
+def distinct_words(hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each text, its distinct words and how often it has them."""
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])])[: len(hashes)])
+    cuts = np.searchsorted(owner[new], np.arange(1, texts))
+    return np.split(hashes[new].view(np.int64), cuts), np.split(np.diff(np.append(new, len(hashes))), cuts)
 
 
 def windows(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -218,24 +249,36 @@ def _score(weights: np.ndarray, vocab: Vocabulary):
     def run(batches):
         for pdf in batches:
             texts = pdf.pop("text").tolist()
-            n, total = [], []
+            n, total, rare, times = [], [], [], []
             for part in chunks([len(t or "") for t in texts], TEXT_CHUNK):
-                target, share, lengths = classes_of(texts[part], vocab)
+                target, share, lengths, hashes, listed = looked_up(texts[part], vocab)
                 each = log_probabilities(weights, windows(target, lengths), target) + share
                 ends = np.concatenate([[0.0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(lengths)])]
                 n.append(lengths)
                 total.append(np.diff(ends))
+                words, uses = distinct_words(hashes[~listed], np.repeat(np.arange(len(lengths)), lengths)[~listed], len(lengths))
+                rare += words
+                times += uses
             if n:
-                yield pdf.assign(n_words=np.concatenate(n), log_likelihood=np.concatenate(total))
+                yield pdf.assign(n_words=np.concatenate(n), log_likelihood=np.concatenate(total), _rare=rare, _times=times)
 
     return run
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, keep: list[str], text: str = "text", order: str = "doc_id") -> DataFrame:
     """The ``keep`` columns, ``n_words``, ``log_likelihood`` and its mean per word for each row."""
-    vocab = vocabulary(spark, docs, text)
+    counts = word_counts(spark, docs, text)
+    vocab = most_frequent(counts)
     weights = train(spark, docs, vocab, order, text)
     rows = docs.select(*keep, docs[text].alias("text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    scored = rows.mapInPandas(_score(weights, vocab), f"{fields}, n_words long, log_likelihood double")
+    found = rows.mapInPandas(_score(weights, vocab), f"{fields}, n_words long, log_likelihood double, _rare array<long>, _times array<long>")
+    # Written first, so that each row keeps its number.
+    found = stored(spark, found.withColumn("_row", F.monotonically_increasing_id()), "word-scores")
+    rare = found.select("_row", F.explode(F.arrays_zip("_rare", "_times")).alias("w")).select("_row", F.col("w._rare").alias("word"), "w._times")
+    # Words seen once have their share already.
+    more = rare.join(counts.where("n > 1").select("word", "n"), "word").groupBy("_row").agg(F.sum(F.col("_times") * F.log("n")).alias("_more"))
+    scored = found.join(more, "_row", "left").select(
+        *keep, "n_words", (F.col("log_likelihood") + F.coalesce("_more", F.lit(0.0))).alias("log_likelihood")
+    )
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -226,6 +226,17 @@ def test_training_reads_every_document(spark, docs, rows, monkeypatch):
     assert Counter(read) == Counter(r[1] for r in rows)
 
 
+def test_every_word_counts_in_its_likelihood(spark, monkeypatch):
+    """Of two made-up texts that differ in one rare word, the one whose word occurs more often is likelier by its count."""
+    monkeypatch.setattr(masked_lm, "VOCABULARY", 100)
+    common = " ".join(f"w{i}" for i in range(100))
+    texts = [common] * 9 + ["w1 w2 often w3", "w1 w2 soften w3", "often often", "often", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(masked_lm.score_documents(spark, docs, ["doc_id"]))
+    assert len(got) == len(texts) and got[13].log_likelihood == 0
+    assert np.isclose(got[9].log_likelihood - got[10].log_likelihood, np.log(4))
+
+
 def test_quality_counts_match_a_recount(spark, rows, docs, nothing):
     got = by_id(quality_rules.judge(spark, docs, ["doc_id", "value"]))
     for doc_id, text, *_ in rows:
