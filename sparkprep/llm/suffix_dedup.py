@@ -20,6 +20,10 @@ larger than the text.  Three steps give the same result with far less:
 Strings that one run holds twice are settled in that run, so a passage copied a
 million times sends one entry per run.
 
+A context found more than ``MANY`` times could still have more distinct surroundings
+than one task can hold.  Its strings are compared by their hashes instead, each on
+its own, and again every run sends a string once.
+
 Null texts are empty.  Texts shorter than ``MATCH`` lose nothing.  Rows must have
 distinct ids; of rows that repeat an id, each loses what any of them repeats.
 An empty table gives an empty result.
@@ -47,6 +51,8 @@ CONTEXT = 200
 TEXT_CHUNK = 2_000_000
 #: Bytes of distinct suffixes in one sorted run.
 RUN_BYTES = 48_000_000
+#: Anchors of one context that may meet in one bucket.
+MANY = 10_000
 _PLACE_BITS = 24
 
 
@@ -239,6 +245,72 @@ def _runs(buckets: int):
     return make
 
 
+def _hashed_strings(batches):
+    """The strings at each document's marks: stretches that this run holds twice, and each string once.
+
+    Stretches have no ``string``.  ``n`` is 2 for strings found more than once.
+    """
+    held: dict[tuple[bytes, int], list] = {}  # (text around the anchor, anchor's place in it): [id, start, copies]
+    settled: list[tuple] = []
+    size = 0
+
+    def rows() -> Iterator[pd.DataFrame]:
+        bodies = [body for body, _ in held]
+        data = np.frombuffer(b"".join(bodies), np.uint8)
+        lengths = np.array([len(b) for b in bodies])
+        begin = np.cumsum(lengths) - lengths
+        strings = lengths - MATCH + 1
+        owner = np.repeat(np.arange(len(bodies)), strings)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
+        running = running_hash(data)
+        anchor = begin + np.array([a for _, a in held])
+        context = stretch_hash(running, anchor, anchor + CONTEXT)[owner]
+        place = begin[owner] + offset
+        string = stretch_hash(running, place, place + MATCH)
+        order = np.lexsort((string, context))
+        c, s = context[order], string[order]
+        first = np.flatnonzero(np.concatenate([[True], (c[1:] != c[:-1]) | (s[1:] != s[:-1])]))
+        copies = np.array([n for _, _, n in held.values()])[owner]
+        n = np.minimum(np.add.reduceat(copies[order], first), 2)
+        twice = np.zeros(len(owner), bool)
+        twice[order] = np.repeat(n > 1, np.diff(np.append(first, len(order))))
+        ids = pd.Series([i for i, _, _ in held.values()])
+        start = np.array([at for _, at, _ in held.values()])[owner] + offset
+        one = order[first]
+        yield pd.DataFrame(
+            {
+                "context": context[one].view(np.int64), "string": string[one].view(np.int64), "n": n,
+                "id": ids.iloc[owner[one]].to_numpy(), "start": start[one], "end": start[one] + MATCH,
+            }
+        )
+        # Neighbouring strings that are all repeated form one stretch.
+        edge = np.concatenate([[True], owner[1:] != owner[:-1]])
+        opens = np.flatnonzero(twice & (edge | ~np.concatenate([[False], twice[:-1]])))
+        closes = np.flatnonzero(twice & (np.append(edge[1:], True) | ~np.append(twice[1:], False)))
+        found = settled + list(zip(ids.iloc[owner[opens]], start[opens], start[closes] + MATCH))
+        out = pd.DataFrame(found, columns=["id", "start", "end"])
+        yield out.assign(context=None, string=None, n=2)[["context", "string", "n", "id", "start", "end"]]
+
+    for pdf in batches:
+        for key_id, text, marks in zip(pdf["id"], pdf["text"], pdf["marks"]):
+            text = bytes(text)
+            for m in marks:
+                first, end = m["first"], m["first"] + m["n"] - 1 + MATCH
+                entry = (text[first:end], m["at"] - first)
+                if entry in held:
+                    held[entry][2] += 1
+                    settled.append((key_id, first, end))
+                    continue
+                held[entry] = [key_id, first, 1]
+                # Hashes and their order take many times the text.
+                size += 16 * (end - first)
+            if size > RUN_BYTES:
+                yield from rows()
+                held, settled, size = {}, [], 0
+    if held:
+        yield from rows()
+
+
 def repeated_stretches(group: list[tuple[bytes, int, list | None]]) -> Iterator[tuple]:
     """``(id, start, end)`` of what entries of one context repeat of each other."""
     copies = Counter()
@@ -307,8 +379,13 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
         "anchors",
     )
     # Written first, so that the join below can split a context that very many documents share.
-    twice = stored(spark, found.groupBy("context").agg(F.count("*").alias("c")).where("c > 1").select("context"), "repeated-contexts")
-    marks = found.join(twice, "context").groupBy("id").agg(F.collect_list(F.struct("at", "first", "n")).alias("marks"))
+    twice = stored(spark, found.groupBy("context").agg(F.count("*").alias("c")).where("c > 1"), "repeated-contexts")
+
+    def marks_of(contexts: DataFrame) -> DataFrame:
+        marked = found.join(contexts.select("context"), "context")
+        return marked.groupBy("id").agg(F.collect_list(F.struct("at", "first", "n")).alias("marks"))
+
+    marks = marks_of(twice.where(F.col("c") <= MANY))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = (
         texts.join(marks, "id", "left")
@@ -316,6 +393,20 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
         .mapInPandas(_runs(buckets), "bucket int, run binary, settled binary")
     )
     spans = runs.groupBy("bucket").applyInPandas(_merge_bucket, f"id {kind}, start int, end int")
+    many = twice.where(F.col("c") > MANY)
+    if not many.isEmpty():
+        marked = texts.where("text IS NOT NULL").select("id", F.col("text").cast("binary").alias("text")).join(marks_of(many), "id")
+        fields = f"context long, string long, n int, id {kind}, start int, end int"
+        strings = stored(spark, marked.mapInPandas(_hashed_strings, fields), "hashed-strings")
+        # As many rows of a string meet as there are runs.
+        shared = (
+            strings.where("string IS NOT NULL")
+            .groupBy("context", "string")
+            .agg(F.sum("n").alias("n"), F.collect_list(F.struct("id", "start", "end")).alias("of"))
+            .where("n > 1")
+            .select(F.explode("of").alias("s"))
+        )
+        spans = spans.unionAll(strings.where("string IS NULL").select("id", "start", "end")).unionAll(shared.select("s.*"))
     return spans.groupBy("id").agg(_joined(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("spans"))
 
 

@@ -115,6 +115,17 @@ def test_repeated_strings_are_removed(spark, rows, docs, nothing):
     assert suffix_dedup.without_repeats(spark, nothing).count() == 0
 
 
+def test_contexts_with_many_surroundings_lose_the_same_strings(spark, rows, monkeypatch):
+    """A made-up passage in texts that differ around it; no context may meet in one bucket."""
+    passage = words(300, 30)
+    texts = {i: (t or "").encode() for i, t, *_ in rows}
+    texts |= {100 + i: f"{words(90, 40 + i)} {passage} {words(90, 60 + i)}".encode() for i in range(12)}
+    monkeypatch.setattr(suffix_dedup, "MANY", 1)
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string").repartition(3)
+    kept = {k: bytes(r["kept"]) for k, r in by_id(suffix_dedup.without_repeats(spark, docs)).items()}
+    assert kept == removed(texts, suffix_dedup.MATCH)
+
+
 def test_merge_keeps_order_and_common_prefixes():
     rng = np.random.default_rng(3)
     runs = [sorted((bytes(rng.choice([97, 98], rng.integers(0, 9)).tolist()), i) for i in range(k)) for k in (0, 1, 7, 20, 3)]
