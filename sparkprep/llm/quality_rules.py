@@ -4,8 +4,9 @@ Fixed cut-offs misjudge sources whose normal text differs.  Here the spread of
 each measure is summarised per language and source in a KLL quantile sketch.
 Sketches merge, so sources with few documents borrow the limits of their
 language, and small languages those of the whole corpus.  A document is
-rejected when a measure lies far outside the middle half of its group, or when
-it breaks one of two fixed rules (too short, mostly repeated).
+rejected when a measure lies far outside the middle half of its group, when it
+repeats far more than nearly all of its group, or when it breaks one of two fixed
+rules (too short, mostly repeated).
 
 Rows are judged one by one: repeated rows get the same verdict each, null
 texts have no words and fail, null languages and sources form groups of their
@@ -31,9 +32,12 @@ FENCE = 6.0
 MEASURES = {
     "word_length": (0.8, True),
     "symbol_share": (0.1, False),
-    "dup_line_share": (0.5, False),
-    "repeat_share": (0.35, False),
 }
+#: Measures that are zero in most documents, so that quartiles tell nothing: least limit.
+TAIL_MEASURES = {"dup_line_share": 0.2, "repeat_share": 0.15}
+#: Their limit is this multiple of this quantile.
+TAIL_ROOM, TAIL_QUANTILE = 2.0, 0.99
+ALL_MEASURES = [*MEASURES, *TAIL_MEASURES]
 
 
 def repeated_words(words: Column) -> Column:
@@ -125,15 +129,18 @@ def group_limits(rows: DataFrame) -> DataFrame:
         rows.groupBy("g_lang", "g_source")
         .agg(
             F.count(F.when(~F.col("base_failed"), 1)).alias("n"),
-            *[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(m))).alias(m) for m in MEASURES],
+            *[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(m))).alias(m) for m in ALL_MEASURES],
         )
     )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in ALL_MEASURES]]
     by_lang = sketches.groupBy("g_lang").agg(*merged)
     overall = sketches.groupBy().agg(*merged)
 
     def ranges(df: DataFrame) -> Column:
         def one(m: str) -> Column:
+            if m in TAIL_MEASURES:
+                high = F.greatest(TAIL_ROOM * F.kll_sketch_get_quantile_double(df[m], F.lit(TAIL_QUANTILE)), F.lit(TAIL_MEASURES[m]))
+                return F.struct(F.lit(float("-inf")).alias("low"), high.alias("high")).alias(m)
             slack, both = MEASURES[m]
             q1 = F.kll_sketch_get_quantile_double(df[m], F.lit(0.25))
             q3 = F.kll_sketch_get_quantile_double(df[m], F.lit(0.75))
@@ -141,7 +148,7 @@ def group_limits(rows: DataFrame) -> DataFrame:
             low = q1 - room if both else F.lit(float("-inf"))
             return F.struct(low.alias("low"), (q3 + room).alias("high")).alias(m)
 
-        return F.when(df["n"] >= MIN_GROUP, F.struct(*[one(m) for m in MEASURES]))
+        return F.when(df["n"] >= MIN_GROUP, F.struct(*[one(m) for m in ALL_MEASURES]))
 
     # The corpus-wide ranges are one row, read as a scalar subquery.
     own = sketches.select("g_lang", "g_source", ranges(sketches).alias("own"))
@@ -164,7 +171,7 @@ def _judged(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str, so
     joined = rows.join(limits, ["g_lang", "g_source"], "left")
     inside = reduce(
         lambda a, b: a & b,
-        [(F.col(m) >= F.col(f"limits.{m}.low")) & (F.col(m) <= F.col(f"limits.{m}.high")) for m in MEASURES],
+        [(F.col(m) >= F.col(f"limits.{m}.low")) & (F.col(m) <= F.col(f"limits.{m}.high")) for m in ALL_MEASURES],
     )
     return joined.select(
         "row",

@@ -273,6 +273,16 @@ def test_quality_limits_adapt_to_the_source(spark):
     assert [k for k, r in got.items() if not r.kept] == [5000]
 
 
+def test_repetition_is_judged_by_what_the_source_repeats(spark):
+    """Every second line repeats: normal in one made-up source, a fault in the other."""
+    lines = lambda i: [" ".join(f"w{i}x{k}y{j}" for j in range(10)) for k in range(20)]
+    rows = [(1000 + i, "\n".join(lines(1000 + i)), "en", "prose", "") for i in range(150)]
+    rows += [(2000 + i, "\nadvert\n".join(lines(2000 + i)), "en", "adverts", "") for i in range(150)]
+    rows.append((5000, "\nadvert\n".join(lines(5000)), "en", "prose", ""))
+    got = by_id(quality_rules.judge(spark, spark.createDataFrame(rows, SCHEMA), ["doc_id"]))
+    assert [k for k, r in got.items() if not r.kept] == [5000]
+
+
 def test_secret_spans_and_ownership(spark, nothing):
     """The credentials here are made up for the test."""
     shared, own = "Zx9" * 9, "Qw8" * 9
