@@ -1,8 +1,8 @@
 """Find credentials in text, and tell live-looking ones from copied examples.
 
 Patterns find candidates; how the corpus shares them tells what they are.  A
-value that many owners and repositories carry is an example from a manual or a
-template.  A value that one owner alone holds looks live.  Only hashes of the
+value that many owners or many repositories carry is an example from a manual or a
+template.  A value that few owners hold in few repositories looks live.  Only hashes of the
 candidates are counted, never the values.
 
 Two tiers of candidates exist.  *Named* kinds (``assign``, ``access``, ``hex``)
@@ -44,6 +44,8 @@ LOOSE = {
 KINDS = [*NAMED, *LOOSE]
 #: A value held by at least this many owners is a widely copied example.
 EXAMPLE_OWNERS = 3
+#: So is one in at least this many repositories, even if one owner has them all.
+EXAMPLE_REPOSITORIES = 20
 
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
@@ -126,7 +128,8 @@ def scan(
     """One row per id with its secret spans and how the corpus shares their values.
 
     ``spans`` is an array of ``(start, end, kind, live)``, ordered by start and
-    kind; ``live`` is false for values of ``EXAMPLE_OWNERS`` owners or more.
+    kind; ``live`` is false for values of ``EXAMPLE_OWNERS`` owners or
+    ``EXAMPLE_REPOSITORIES`` repositories, or more.
     """
     found = stored(spark, candidates(docs, [id_col], owner, repository, text), "secret-candidates")
     spans = found.select(
@@ -138,7 +141,8 @@ def scan(
             )
         ).alias("c"),
     ).select("row", "c.s.start", "c.s.end", "c.s.rank", "c.named", F.xxhash64("c.s.value").alias("value_hash"))
-    judged = spans.join(ownership(found), "value_hash").withColumn("live", F.col("n_owners") < EXAMPLE_OWNERS)
+    few = (F.col("n_owners") < EXAMPLE_OWNERS) & (F.col("n_repositories") < EXAMPLE_REPOSITORIES)
+    judged = spans.join(ownership(found), "value_hash").withColumn("live", few)
     kind = F.get(F.array(*map(F.lit, KINDS)), F.col("rank"))
     per_doc = (
         judged.where("named OR live")

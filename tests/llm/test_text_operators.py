@@ -302,6 +302,14 @@ def test_secret_spans_and_ownership(spark, nothing):
     assert secret_scan.scan(spark, nothing).count() == 0
 
 
+def test_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    """The values here are made up for the test."""
+    example, own = "Zx9" * 9, "Qw8" * 9
+    docs = spark.createDataFrame([(i, f"see {example}" if i else f"my {own}", "en", "s", "v") for i in range(60)], SCHEMA)
+    found = by_id(secret_scan.scan(spark, docs))
+    assert [k for k, r in found.items() if r.spans] == [0]
+
+
 def test_main_text_of_pages(spark):
     """A made-up page with frames around its article, and broken markup."""
     page = (
