@@ -8,7 +8,9 @@ up to the body is the threshold; subtrees beside that way which reach it belong
 to the article too.
 
 Parts that are never article text (scripts, forms, menus, adverts, comments and
-the like) are recognised by tag, role, class or id, and left out first.
+the like) are recognised by tag, role, class or id, and left out first.  Forms and
+names can also belong to a wrapper around the whole page, so an element that holds
+the article, or most of the text, stays whatever it is called.
 
 Null and empty pages, and pages without text, give an empty text.  Rows are
 treated one by one, so repeated rows give repeated results.  Markup that is cut
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 #: Elements that hold no article text.
 DROPPED = set(
-    "head title script style noscript template iframe object svg canvas nav footer aside form button select textarea dialog".split()
+    "head title script style noscript template iframe object svg canvas nav footer aside button select textarea dialog".split()
 )
 #: Words in class, id and role that mark a frame around the article.
 FRAME = set(
@@ -45,7 +47,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = {"ul", "ol", "dl", "table", "select", "body", "html", "article", "section", "div"}
 
 #: Elements that can hold a whole article.
-CONTAINERS = set("article body center div html main section td".split())
+CONTAINERS = set("article body center div form html main section td".split())
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -57,14 +59,19 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_frame(tag: str, attributes: str, in_article: bool) -> bool:
+def never_text(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in DROPPED or (tag == "header" and not in_article):
         return True
-    # An article inside the article is a reader comment or a teaser where its names say so.
-    if not attributes or tag in ("html", "body", "main") or (tag == "article" and not in_article):
-        return False
-    names = {w.lower() for v in NAMES.findall(attributes) for w in WORD.findall(v)}
-    return bool(names & FRAME) or bool(HIDDEN.search(attributes))
+    return bool(attributes) and not is_outer(tag, in_article) and bool(HIDDEN.search(attributes))
+
+
+def is_outer(tag: str, in_article: bool) -> bool:
+    """An article inside the article can be a reader comment or a teaser; these elements cannot."""
+    return tag in ("html", "body", "main") or (tag == "article" and not in_article)
+
+
+def named_frame(attributes: str) -> bool:
+    return bool(attributes) and not FRAME.isdisjoint(w.lower() for v in NAMES.findall(attributes) for w in WORD.findall(v))
 
 
 class Page:
@@ -72,6 +79,8 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.dropped = ["#root"], [0], [False]
+        self._frames: set[int] = set()  # forms, and elements named like a frame
+        self._articles: list[int] = []  # article and main elements that are not named so
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self._open, self._block = [0], 0
         at = 0
@@ -81,6 +90,31 @@ class Page:
             if m[3]:
                 (self._end if m[2] else self._start)(m[3].lower(), m[4])
         self._text(source[at:])
+        if self._frames:
+            self._drop_frames()
+
+    def _drop_frames(self) -> None:
+        """Drop the frames, except those around the article."""
+        n = len(self.tag)
+        framed, in_link, plain = [False] * n, [False] * n, [0] * n
+        for i in range(1, n):
+            framed[i] = framed[self.parent[i]] or i in self._frames
+            in_link[i] = in_link[self.parent[i]] or self.tag[i] == "a"
+        for node, _, text in self.pieces:
+            plain[node] += 0 if in_link[node] else len(text.strip())
+        for i in range(n - 1, 0, -1):
+            plain[self.parent[i]] += plain[i]
+        wrappers: set[int] = set()
+        articles = [i for i in self._articles if self.tag[i] == "article"]
+        if all(framed[i] for i in articles):
+            wrappers = {i for i in self._frames if 2 * plain[i] > plain[0]}
+            at = max(articles or self._articles, key=lambda i: plain[i], default=0)
+            while at:
+                wrappers.add(at)
+                at = self.parent[at]
+        for i in range(1, n):
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or (i in self._frames and i not in wrappers)
+        self.pieces = [p for p in self.pieces if not self.dropped[p[0]]]
 
     def _text(self, raw: str) -> None:
         if raw and not self.dropped[self._open[-1]]:
@@ -107,7 +141,13 @@ class Page:
         inside = any(self.tag[i] in ("article", "main") for i in self._open)
         self.tag.append(tag)
         self.parent.append(up)
-        self.dropped.append(self.dropped[up] or is_frame(tag, attributes, inside))
+        self.dropped.append(self.dropped[up] or never_text(tag, attributes, inside))
+        if not self.dropped[-1]:
+            named = named_frame(attributes)
+            if tag == "form" or (named and not is_outer(tag, inside)):
+                self._frames.add(len(self.tag) - 1)
+            elif tag in ("article", "main") and not named:
+                self._articles.append(len(self.tag) - 1)
         if tag not in VOID and not attributes.endswith("/"):
             self._open.append(len(self.tag) - 1)
 

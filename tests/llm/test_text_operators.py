@@ -326,6 +326,18 @@ def test_main_text_of_pages(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in got) == [(1, want, len(want))] * 2 + [(2, "", 0), (3, "", 0), (4, "plain text", 10), (5, own, len(own))]
 
 
+def test_wrappers_named_like_frames_keep_their_article():
+    """Made-up pages whose outermost element is a form or has a frame's name."""
+    text = "The article's own text, which is long enough to count as most of the page."
+    comment = '<div id="comments"><p>A reader comment.</p></div>'
+    for inner in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+        for tag, name in (("div", 'class="layout has-sidebar"'), ("form", 'id="aspnetForm"')):
+            page = f"<body><{tag} {name}><nav>Menu</nav>{inner}{comment}</{tag}></body>"
+            assert html_text.main_text(page) == text
+            assert html_text.main_text(f"<body><main>{page[6:-7]}</main></body>") == text
+    assert html_text.main_text(f"<body><article><p>Short.</p></article><div id=comments><p>{text}</p></div></body>") == "Short."
+
+
 def shingles(text: str | None, width: int = 3) -> frozenset:
     ws = (text or "").encode().lower().split()
     return frozenset(tuple(ws[i : i + width]) for i in range(len(ws) - width + 1)) if len(ws) >= width else frozenset([tuple(ws)] if ws else [])
