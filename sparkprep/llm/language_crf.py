@@ -8,7 +8,8 @@ document's language is the one with the largest mean, which is also its score.
 
 The model is trained on labelled documents whose words share the label.  Pieces
 of different documents are chained, so that switches occur in training.  The
-training sample is bounded (``SAMPLE_DOCS``); every document is predicted whole.
+training sample is bounded for each language (``SAMPLE_DOCS``), so rare languages
+are learned too; every document is predicted whole.
 
 Null texts and texts without letters are ``und`` with score 0.  If no labelled
 document can be learned from, all are.  Rows are predicted one by one, so
@@ -22,13 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.llm.hashing import chunks, mix
 
-#: Labelled documents to learn from, at most.
-SAMPLE_DOCS = 1500
+#: Labelled documents of each language to learn from, at most.
+SAMPLE_DOCS = 400
 LEXICON_WORDS = 4000
 #: Chains are cut at line ends and after this many words.
 CHAIN_WORDS = 128
@@ -204,18 +205,16 @@ def identify(spark: SparkSession, docs: DataFrame, learn_from: Column, keep: lis
     """The ``keep`` columns with ``lang_pred`` and ``score`` for every row.
 
     The model learns from labelled rows where ``learn_from`` holds: all of them,
-    or ``SAMPLE_DOCS`` picked by a hash of ``order``.
+    or ``SAMPLE_DOCS`` of each language, picked by a hash of ``order``.
     """
-    labelled = docs.where(learn_from & docs[lang].isNotNull()).withColumn("_h", F.pmod(F.xxhash64(docs[order]), F.lit(1 << 30)))
-    # Twice the share needed, so that tasks send the driver little more than the sample.
-    share = min(1.0, 2 * SAMPLE_DOCS / max(1, labelled.count()))
-    sample = (
-        labelled.where((F.col("_h") <= share * (1 << 30)) & F.col(text).isNotNull())
-        .select(F.col(text).alias("text"), F.col(lang).alias("lang"), "_h")
-        .orderBy("_h", "lang", "text")
-        .limit(SAMPLE_DOCS)
-        .collect()
+    labelled = docs.where(learn_from & docs[lang].isNotNull() & F.regexp_like(docs[text], F.lit(r"\p{L}"))).select(
+        docs[text].alias("text"), docs[lang].alias("lang"), F.pmod(F.xxhash64(docs[order]), F.lit(1 << 30)).alias("_h")
     )
+    # Twice the share needed of each language, so that little more than the sample is moved.
+    shares = labelled.groupBy("lang").agg((2 * SAMPLE_DOCS / F.count("*")).alias("share"))
+    picked = labelled.join(F.broadcast(shares), "lang").where(F.col("_h") <= F.col("share") * (1 << 30))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_h", "text"))
+    sample = picked.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).orderBy("_h", "lang", "text").collect()
     worded = [r for r in sample if LETTERS.search(r["text"])]
     rows = docs.select(*keep, docs[text].alias("text"))
     if not worded:

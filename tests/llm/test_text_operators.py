@@ -177,6 +177,17 @@ def test_language_model_labels_held_out_texts(spark, small_dir):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    """Two made-up languages with letters of their own; one has 3 of 403 documents."""
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(language_crf, "SAMPLE_DOCS", 20)
+    other = str.maketrans("abcdeé", "uvwxyz")
+    rows = [(i, words(40, i).translate(other) if i < 3 else words(40, i), "rare" if i < 3 else "common", "s", "v") for i in range(403)]
+    got = language_crf.identify(spark, spark.createDataFrame(rows, SCHEMA), F.lit(True), ["doc_id", "lang"]).collect()
+    assert all(r.lang == r.lang_pred for r in got)
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     score, moves = rng.standard_normal((4, 3)), rng.standard_normal((3, 3))
