@@ -14,11 +14,13 @@ from sparkprep.llm import (
     html_text,
     jaccard_join,
     language_crf,
+    lexical_search,
     masked_lm,
     packing,
     quality_rules,
     secret_scan,
     suffix_dedup,
+    token_alignment,
     token_rollup,
 )
 from sparkprep.llm.columns import stored
@@ -137,3 +139,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     prepare(spark)
     return html_text.extract_text(read_table(spark, data_dir, "pages"), ["page_id", "url"])
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of every benchmark item."""
+    prepare(spark)
+    return lexical_search.search(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    prepare(spark)
+    aligned = token_alignment.align_tokens(spark, read_table(spark, data_dir, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
