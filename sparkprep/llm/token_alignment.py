@@ -37,7 +37,7 @@ from sparkprep.llm.columns import stored
 from sparkprep.llm.hashing import chunks
 
 #: Characters aligned at once, and characters of a chunk.
-TEXT_CHUNK, CHUNK_CHARS = 2_000_000, 24_000_000
+TEXT_CHUNK, CHUNK_CHARS = 1_000_000, 8_000_000
 #: How the byte-level tokenizer cuts text before it merges bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
@@ -45,11 +45,11 @@ SPACE_MARK = "▁"
 LONG_SPACE = re.compile(r"\s{10000}")
 SPACE_AFTER_SPACE, WORD_SPACE = re.compile(r"\s "), re.compile(r"(?<=\S) ")
 #: Characters of all words that a worker process remembers.
-KNOWN_CHARS = 20_000_000
+KNOWN_CHARS = 3_000_000
 
 _PARTS = (
     "chunk long, id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, windows binary, "
-    "pairs array<long>, counts array<long>, links binary, link_ends binary"
+    "pairs array<long>, counts array<long>, links binary, link_counts binary"
 )
 _COLUMNS = [c.split()[0] for c in _PARTS.split(", ")]
 _RESULT = "id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -198,7 +198,7 @@ class _Chunk:
         self.pair = pair
         self.known = _numbering()
         self.text: list[str] = []
-        self.pairs, self.link_ends, self.seen = [], [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
+        self.pairs, self.link_counts, self.seen = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
 
     def add(self, texts: list[str | None], show) -> list[tuple]:
         """Counts, groups and windows of each text."""
@@ -241,17 +241,16 @@ class _Chunk:
             self.text += ["".join(words[s:e]) for s, e in zip([0, *bounds[:-1]], bounds)]
             pairs, link_ends = self.pair.links(fresh, ends)
             self.pairs.append(pairs)
-            self.link_ends.append(self.link_ends[-1][-1] + link_ends)
+            self.link_counts.append(np.diff(link_ends, prepend=0).astype(np.uint32))
         return numbers
 
     def links(self) -> tuple:
         """Distinct linked pairs with their counts, and the pairs of each window by number."""
-        pairs = np.concatenate([np.zeros(0, np.int64), *self.pairs])
-        ends = np.concatenate(self.link_ends)
+        pairs, link_counts = np.concatenate(self.pairs), np.concatenate(self.link_counts)
         times = np.bincount(np.concatenate(self.seen), minlength=len(self.known))
         distinct, number = np.unique(pairs, return_inverse=True)
-        counts = np.bincount(number, np.repeat(times, np.diff(ends)), len(distinct)).astype(np.int64)
-        return distinct, counts, number.astype(np.uint32).tobytes(), ends.tobytes()
+        counts = np.bincount(number, np.repeat(times, link_counts), len(distinct)).astype(np.int64)
+        return distinct, counts, number.astype(np.min_scalar_type(len(distinct))).tobytes(), link_counts.tobytes()
 
 
 _pairs: dict[tuple[str, str], TokenizerPair] = {}
@@ -296,8 +295,8 @@ def _counted(parts: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
     of_window = np.zeros((2, 0), np.int64)
     if len(sums):
         corpus = corpus.sort_values("at")
-        number = np.frombuffer(sums["links"].iloc[0], np.uint32)
-        ends = np.frombuffer(sums["link_ends"].iloc[0], np.int64)
+        number = np.frombuffer(sums["links"].iloc[0], np.min_scalar_type(len(corpus)))
+        ends = np.cumsum(np.append(0, np.frombuffer(sums["link_counts"].iloc[0], np.uint32)))
         of_link = np.stack([corpus["is_best"].to_numpy(np.int64), corpus["total"].to_numpy(np.int64)])[:, number]
         running = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(of_link, axis=1)], axis=1)
         of_window = np.diff(running[:, ends], axis=1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 import os
@@ -108,11 +109,12 @@ def plain_alignment(text, pair, tokenizer):
     if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
         return [], [], [], ""
     a_at, b_at = spans(a_bytes), spans(b_bytes)
-    groups, start = [], 0
-    for end in sorted({e for _, e in a_at} & {e for _, e in b_at}):
-        inside = [",".join(str(i) for i, (s, _) in zip(ids, at) if start <= s < end) for ids, at in ((a, a_at), (b, b_at))]
-        groups.append("|".join(inside))
-        start = end
+    shared = sorted({e for _, e in a_at} & {e for _, e in b_at})
+    sides = [[[] for _ in shared] for _ in range(2)]
+    for side, ids, at in zip(sides, (a, b), (a_at, b_at)):
+        for i, (start, _) in zip(ids, at):
+            side[bisect.bisect_right(shared, start)].append(str(i))
+    groups = ["|".join(map(",".join, group)) for group in zip(*sides)]
     links, first = [], 0
     for i, (s, e) in zip(a, a_at):
         while b_at[first][1] <= s:
