@@ -21,6 +21,8 @@ PLAIN = "yyyy-MM-dd HH:mm:ss"
 DAY = "yyyy-MM-dd"
 MONTH_LABEL = "MMM, yyyy"
 WARSAW = "Europe/Warsaw"
+#: Epoch seconds of the years 1 to 9999, which timestamps can hold.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _c(c: Column | str) -> Column:
@@ -66,6 +68,11 @@ def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_seconds(_c(seconds)).cast("timestamp_ntz")
 
 
+def known_epoch(seconds: Column | str) -> Column:
+    """Epoch seconds that a timestamp can hold; others (often another unit) are null."""
+    return F.when(_c(seconds).between(*EPOCH_RANGE), _c(seconds))
+
+
 def epoch_millis_to_timestamp(millis: Column | str) -> Column:
     """Epoch milliseconds to ``timestamp_ntz``, exact to the millisecond."""
     return F.timestamp_millis(_c(millis)).cast("timestamp_ntz")

@@ -27,6 +27,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """``name`` as one column name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def order_key(*parts: tuple[Column | str, str]) -> Column:
     """A struct that sorts like ``ORDER BY`` with per-part null placement.
 
@@ -58,9 +63,9 @@ def first_by_order(
     result never depends on row order or partitioning.
     """
     key = order_key(*order)
-    packed = F.struct(key.alias("k"), F.struct(*[F.col(v) for v in values]).alias("v"))
+    packed = F.struct(key.alias("k"), F.struct(*[F.col(quoted(v)) for v in values]).alias("v"))
     agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return agg.select(*keys, *[F.col(f"_first.v.{v}").alias(v) for v in values])
+    return agg.select(*keys, *[F.col(f"_first.v.{quoted(v)}").alias(v) for v in values])
 
 
 _KEY = "decimal(38,0)"

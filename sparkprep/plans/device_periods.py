@@ -22,10 +22,11 @@ def utc_time(seconds: Column | str) -> Column:
     return F.timestamp_seconds(seconds).cast("timestamp_ntz")
 
 
-def timed_events(lines: DataFrame) -> DataFrame:
-    """Each event once, with its UTC day; events without device or time are left out."""
-    events = first_occurrences(lines).where(F.col("device_id").isNotNull() & F.col("time").isNotNull())
-    return events.select("device_id", F.floor(F.col("time") / 86400).alias("day"), "time", "event_id", "action")
+def timed_events(lines: DataFrame, *more: str) -> DataFrame:
+    """Each event once, with its UTC day and ``more`` fields; events without device or time are left out."""
+    events = first_occurrences(lines, ["event_id", "device_id", "action", "time", *more])
+    events = events.where(F.col("device_id").isNotNull() & F.col("time").isNotNull())
+    return events.select("device_id", F.floor(F.col("time") / 86400).alias("day"), "time", "event_id", "action", *more)
 
 
 def _merge_runs(runs: DataFrame, keys: list[str], gap: int) -> DataFrame:
@@ -100,7 +101,7 @@ def events_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same jobs, used by the tests.
-_EVENTS = f"""
+DEVICE_EVENTS_SQL = f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY landed_at, file_path, line_no) AS rn
   FROM ({PARSED_EVENTS_SQL}) WHERE event_id IS NOT NULL)
@@ -110,7 +111,7 @@ EVENTS_DEVICE_SESSIONS_SQL = f"""
 WITH gaps AS (
   SELECT device_id, time, event_id,
     CASE WHEN time - lag(time) OVER (PARTITION BY device_id ORDER BY time, event_id) < 1800 THEN 0 ELSE 1 END AS starts
-  FROM ({_EVENTS})
+  FROM ({DEVICE_EVENTS_SQL})
 ), numbered AS (
   SELECT *, sum(starts) OVER (PARTITION BY device_id ORDER BY time, event_id ROWS UNBOUNDED PRECEDING) AS s FROM gaps
 )
@@ -122,7 +123,7 @@ WITH a AS (
   SELECT *, lag(action) OVER (PARTITION BY device_id ORDER BY time, event_id) AS before,
     min(CASE WHEN action = 'close' THEN time END) OVER (
       PARTITION BY device_id ORDER BY time, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closed
-  FROM ({_EVENTS}) WHERE action IN ('open', 'close')
+  FROM ({DEVICE_EVENTS_SQL}) WHERE action IN ('open', 'close')
 )
 SELECT event_id, device_id, to_timestamp(time) AT TIME ZONE 'UTC', to_timestamp(closed) AT TIME ZONE 'UTC', closed - time
 FROM a WHERE action = 'open' AND (before IS NULL OR before = 'close')

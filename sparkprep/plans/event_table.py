@@ -14,14 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.operators.reshape import first_by_order, found_labels
+from sparkprep.functions.temporal import epoch_seconds_to_timestamp, known_epoch
+from sparkprep.operators.reshape import first_by_order, found_labels, quoted
 from sparkprep.plans.events import EVENT_FIELDS, PARSED_EVENTS_SQL, WAVE_CUTS
 from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources import fs
 
 FIELD_TYPES = dict(f.split() for f in EVENT_FIELDS.split(", "))
 MAX_FIELDS = 1000
-CORRUPT = "_corrupt_record"
 LINE = ["file_path", "line_no"]
 
 
@@ -36,31 +36,35 @@ def _not_stored(spark: SparkSession, rows: DataFrame, folder: str, key: str) ->
 def event_fields(lines: DataFrame) -> dict[str, str]:
     """Name and type of every field in the lines; fields without a known type are text.
 
-    Names that differ only in case are one column.  More than ``MAX_FIELDS`` is an error.
+    Names that differ only in case are one column.  The names of the landing table's own
+    columns are taken.  More than ``MAX_FIELDS`` is an error.
     """
     names = found_labels(lines.select(F.explode(F.json_object_keys("body")).alias("field")), "field", MAX_FIELDS)
     known = {n.lower() for n in FIELD_TYPES}
-    new = {n.lower(): n for n in reversed(names) if n.lower() not in known | {"landed_at", CORRUPT}}
+    new = {n.lower(): n for n in reversed(names) if n.lower() not in known | {"landed_at", *LINE}}
     return {n: t for n, t in FIELD_TYPES.items() if n in names or n == "event_id"} | {n: "string" for n in sorted(new.values())}
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Add the events of files not loaded before; bad lines go to the quarantine."""
+    """Add the events of files not loaded before; lines that are no events go to the quarantine.
+
+    An event is a JSON object with an integer ``event_id``.  Its other fields are
+    null where their type is not the declared one.
+    """
     fresh = _not_stored(spark, lines, f"{root}/files", "file_path string")
     if fresh.isEmpty():
         return
     fields = event_fields(fresh)
-    schema = ", ".join(f"`{n}` {t}" for n, t in fields.items()) + f", {CORRUPT} string"
-    event = F.from_json("body", schema, {"columnNameOfCorruptRecord": CORRUPT})
+    event = F.from_json("body", ", ".join(f"{quoted(n)} {t}" for n, t in fields.items()))
     parsed = fresh.select(*LINE, "landed_at", "body", F.explode(F.array(event)).alias("event"))
-    is_event = F.col("event.event_id").isNotNull() & F.col(f"event.{CORRUPT}").isNull()
+    is_event = F.col("event.event_id").isNotNull()
 
-    good = parsed.where(is_event).select(*LINE, "landed_at", *[F.col(f"event.`{n}`").alias(n) for n in fields])
+    good = parsed.where(is_event).select(*LINE, "landed_at", *[F.col(f"event.{quoted(n)}").alias(n) for n in fields])
     order = [(c, "asc_nulls_last") for c in ("landed_at", *LINE)]
     once = first_by_order(good, ["event_id"], order, ["landed_at", *[n for n in fields if n != "event_id"]])
     _not_stored(spark, once, f"{root}/events", "event_id bigint").write.mode("append").parquet(f"{root}/events")
 
-    bad = parsed.where(~F.coalesce(is_event, F.lit(False))).select(*LINE, "landed_at", "body")
+    bad = parsed.where(~is_event).select(*LINE, "landed_at", "body")
     bad = _not_stored(spark, bad, f"{root}/quarantine", "file_path string, line_no int")
     bad.write.mode("append").parquet(f"{root}/quarantine")
     fresh.select("file_path").distinct().write.mode("append").parquet(f"{root}/files")
@@ -80,7 +84,7 @@ def events_table_evolve(spark: SparkSession, data_dir: str, cuts: list[dt.dateti
     for cut in cuts:
         load_new_files(spark, lines.where(F.col("landed_at") < F.lit(cut)), root)
     load_new_files(spark, lines, root)
-    at = F.timestamp_seconds("time").cast("timestamp_ntz").alias("event_time")
+    at = epoch_seconds_to_timestamp(known_epoch("time")).alias("event_time")
     return stored_events(spark, root).select("event_id", "device_id", "action", at, "value", "message", "firmware", "landed_at")
 
 

@@ -19,6 +19,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkprep.functions.temporal import known_epoch
 from sparkprep.operators.reshape import first_by_order, pivot_wide
 from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources import fs
@@ -69,12 +70,14 @@ def batch_scan_summary(spark: SparkSession, landing: str) -> DataFrame:
 def parsed_lines(lines: DataFrame, required: tuple[str, ...] = ()) -> DataFrame:
     """Landing lines with their JSON fields; malformed lines give null fields.
 
+    A field of another type is null, and so is a ``time`` that no timestamp can hold.
     Lines without one of the ``required`` fields are left out.  They are told
     apart on the parsed record, so each line is parsed once.
     """
-    event = F.from_json("body", EVENT_FIELDS)
+    timed = lambda e: e.withField("time", known_epoch(e["time"]))
+    event = F.transform(F.array(F.from_json("body", EVENT_FIELDS)), timed)
     present = lambda e: reduce(and_, [e[f].isNotNull() for f in required], F.lit(True))
-    return lines.select("file_path", "landed_at", "line_no", F.inline(F.filter(F.array(event), present)))
+    return lines.select("file_path", "landed_at", "line_no", F.inline(F.filter(event, present)))
 
 
 def device_daily_actions(lines: DataFrame) -> DataFrame:
@@ -114,11 +117,11 @@ def _waves(lines: DataFrame, cuts=WAVE_CUTS) -> list[DataFrame]:
 UPSERT_COLUMNS = ["event_id", "device_id", "action", "time", "value", "landed_at"]
 
 
-def first_occurrences(lines: DataFrame) -> DataFrame:
+def first_occurrences(lines: DataFrame, columns: list[str] = UPSERT_COLUMNS) -> DataFrame:
     """One row per event_id: its first occurrence by landing time, file, line."""
     ev = parsed_lines(lines, required=("event_id",))
     order = [("landed_at", "asc_nulls_last"), ("file_path", "asc_nulls_last"), ("line_no", "asc_nulls_last")]
-    return first_by_order(ev, ["event_id"], order, [c for c in UPSERT_COLUMNS if c != "event_id"]).select(*UPSERT_COLUMNS)
+    return first_by_order(ev, ["event_id"], order, [c for c in columns if c != "event_id"]).select(*columns)
 
 
 def upsert_new_keys(spark: SparkSession, table_root: str, batch_lines: DataFrame) -> None:
@@ -183,18 +186,12 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     """Landed lines that cannot become an event, with the reason.
 
     ``unparsable``: the text is not a JSON object; ``missing_event_id``: it
-    parses but has no integer ``event_id``.  A projection and a filter, no
-    shuffle.
+    parses but has no integer ``event_id``.  Other fields of an unexpected type
+    leave an event an event.  A projection and a filter, no shuffle.
     """
-    schema = f"{EVENT_FIELDS}, _corrupt_record string"
-    e = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    reasons = F.transform(
-        F.array(e),
-        lambda r: F.when(r.isNull() | r["_corrupt_record"].isNotNull(), F.lit("unparsable")).when(
-            r["event_id"].isNull(), F.lit("missing_event_id")
-        ),
-    )
-    return lines.select("file_path", "line_no", "landed_at", "body", F.explode(F.array_compact(reasons)).alias("reason"))
+    bad = lines.where(F.from_json("body", "event_id bigint")["event_id"].isNull())
+    reason = F.when(F.json_object_keys("body").isNull(), "unparsable").otherwise("missing_event_id")
+    return bad.select("file_path", "line_no", "landed_at", "body", reason.alias("reason"))
 
 
 def events_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,11 +201,14 @@ def relative_path(path: Column, root: str) -> Column:
 def landed_line_counts(spark: SparkSession, source: str) -> DataFrame:
     """Non-blank lines per landed file (what a line-based reader will load).
 
-    Files of blank lines count zero; files without a single byte are not listed.
+    Files of blank lines and files without a single byte count zero.  The latter
+    give a scan no rows, so the names come from the file list that Spark's scan makes.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
     filled = F.when(F.regexp_replace("value", r"\s", "") != "", 1)
-    return lines.groupBy(relative_path(F.col("_metadata.file_path"), source).alias("file_path")).agg(F.count(filled).alias("n_landed"))
+    counts = lines.select(F.col("_metadata.file_path").alias("file"), filled.alias("filled"))
+    files = spark.createDataFrame([(f,) for f in lines.inputFiles()], "file string").withColumn("filled", F.lit(None).cast("int"))
+    return counts.unionAll(files).groupBy(relative_path(F.col("file"), source).alias("file_path")).agg(F.count("filled").alias("n_landed"))
 
 
 def loaded_row_counts(table: DataFrame, source: str) -> DataFrame:
