@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.columns import stored
+from sparkprep.llm.columns import likely_member, stored, trimmed
 from sparkprep.llm.components import connected_components
 from sparkprep.llm.hashing import chunks, mix, shingle_sets
 
@@ -73,7 +73,7 @@ def _sketches(width: int, percent: int):
                 out.insert(0, "id", pdf["id"].iloc[part].to_numpy())
                 yield out
 
-    return run
+    return trimmed(run)
 
 
 def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -219,7 +219,9 @@ def similar_components(
 
     def links(meetings: DataFrame) -> DataFrame:
         """Links between the sets that share a value of ``meeting``."""
-        found = meetings.join(texts, "id").groupBy("meeting").applyInPandas(_links(width, percent), f"a {id_type}, b {id_type}")
+        meetings = stored(spark, meetings, "meetings")
+        meets = likely_member(spark, meetings.select("id").distinct())
+        found = meetings.join(texts.where(meets(F.col("id"))), "id").groupBy("meeting").applyInPandas(_links(width, percent), f"a {id_type}, b {id_type}")
         return stored(spark, found, "links")
 
     # Part 0 meets every part.  A group that fits in one task has no other parts.

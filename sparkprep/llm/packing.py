@@ -17,7 +17,6 @@ as they occur.  An empty table gives no pieces.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 
 import numpy as np
@@ -25,6 +24,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from sparkprep.llm.columns import trimmed
 from sparkprep.llm.hashing import chunks
 from sparkprep.llm.tokens import TEXT_CHUNK, default_tokenizer, word_tokenizer
 
@@ -55,34 +55,18 @@ def sequence_sizes(tokens: int) -> list[int]:
 def place(lengths: list[int]) -> list[tuple[int, int, int, int, int]]:
     """``(document, start, length, sequence, offset)`` for all documents of a bin."""
     sizes = sequence_sizes(sum(lengths))
-    room = sizes.copy()
-    cost = [(0.0, s) for s in range(len(sizes))]
-    heapq.heapify(cost)
+    room, cost = np.array(sizes), np.zeros(len(sizes))
     placed = []
-
-    def put(doc: int, start: int, n: int, spent: float, s: int) -> None:
-        placed.append((doc, start, n, s, sizes[s] - room[s]))
-        room[s] -= n
-        if room[s]:
-            heapq.heappush(cost, (spent + LINEAR * n + QUADRATIC * n * n, s))
-
     for doc in sorted(range(len(lengths)), key=lambda d: (-lengths[d], d)):
         start, left = 0, lengths[doc]
         while left:
-            # Sequences too full for the piece wait aside; few do, as costs follow fill.
-            aside = []
-            want = min(left, MAX_TOKENS)
-            while cost and room[cost[0][1]] < want and len(aside) < 64:
-                aside.append(heapq.heappop(cost))
-            if cost and room[cost[0][1]] >= want:
-                spent, s = heapq.heappop(cost)
-            else:
-                spent, s = max(aside, key=lambda x: (room[x[1]], -x[0]))
-                aside.remove((spent, s))
-            for x in aside:
-                heapq.heappush(cost, x)
-            n = min(left, room[s])
-            put(doc, start, n, spent, s)
+            # Where no sequence has room for the whole piece, those with most room are asked.
+            fit = np.flatnonzero(room >= min(left, MAX_TOKENS, room.max()))
+            s = int(fit[cost[fit].argmin()])
+            n = min(left, int(room[s]))
+            placed.append((doc, start, n, s, sizes[s] - int(room[s])))
+            room[s] -= n
+            cost[s] += LINEAR * n + QUADRATIC * n * n
             start, left = start + n, left - n
     return placed
 
@@ -119,7 +103,7 @@ def _packer(path: str, end_id: int):
         if docs:
             yield bin_rows()
 
-    return pack
+    return trimmed(pack)
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", tokenizer: str | None = None, end_id: int = END_ID) -> DataFrame:

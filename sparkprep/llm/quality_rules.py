@@ -31,12 +31,12 @@ FENCE = 6.0
 #: Measure: (least distance from the quartiles that counts as far, judged on both sides).
 MEASURES = {
     "word_length": (0.8, True),
-    "symbol_share": (0.1, False),
 }
-#: Measures that are zero in most documents, so that quartiles tell nothing: least limit.
-TAIL_MEASURES = {"dup_line_share": 0.2, "repeat_share": 0.15}
-#: Their limit is this multiple of this quantile.
-TAIL_ROOM, TAIL_QUANTILE = 2.0, 0.99
+#: Measures that are zero in most documents, so that quartiles tell nothing: (least limit, quantile).
+#: One text in ten may be a table or code where that is usual, but few repeat themselves.
+TAIL_MEASURES = {"symbol_share": (0.1, 0.9), "dup_line_share": (0.2, 0.99), "repeat_share": (0.15, 0.99)}
+#: Their limit is this multiple of the quantile.
+TAIL_ROOM = 2.0
 ALL_MEASURES = [*MEASURES, *TAIL_MEASURES]
 
 
@@ -120,17 +120,19 @@ def measured(docs: DataFrame, keep: list[str], lang: str = "lang", source: str =
     )
 
 
-def group_limits(rows: DataFrame) -> DataFrame:
+def group_limits(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Accepted range of every measure for each language and source.
 
     Only documents that pass the fixed rules shape the limits.
     """
-    sketches = (
+    sketches = stored(
+        spark,
         rows.groupBy("g_lang", "g_source")
         .agg(
             F.count(F.when(~F.col("base_failed"), 1)).alias("n"),
             *[F.kll_sketch_agg_double(F.when(~F.col("base_failed"), F.col(m))).alias(m) for m in ALL_MEASURES],
-        )
+        ),
+        "quality-sketches",
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in ALL_MEASURES]]
     by_lang = sketches.groupBy("g_lang").agg(*merged)
@@ -139,7 +141,8 @@ def group_limits(rows: DataFrame) -> DataFrame:
     def ranges(df: DataFrame) -> Column:
         def one(m: str) -> Column:
             if m in TAIL_MEASURES:
-                high = F.greatest(TAIL_ROOM * F.kll_sketch_get_quantile_double(df[m], F.lit(TAIL_QUANTILE)), F.lit(TAIL_MEASURES[m]))
+                least, quantile = TAIL_MEASURES[m]
+                high = F.greatest(TAIL_ROOM * F.kll_sketch_get_quantile_double(df[m], F.lit(quantile)), F.lit(least))
                 return F.struct(F.lit(float("-inf")).alias("low"), high.alias("high")).alias(m)
             slack, both = MEASURES[m]
             q1 = F.kll_sketch_get_quantile_double(df[m], F.lit(0.25))
@@ -159,15 +162,14 @@ def group_limits(rows: DataFrame) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str, source: str, text: str) -> DataFrame:
-    """The ``keep`` columns as ``row``, the counts, ``base_failed`` and ``kept``.
+def _judged(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``row`` of measured rows, the counts, ``base_failed`` and ``kept``.
 
     Corpora with fewer than ``MIN_GROUP`` sound documents have no limits, and
     only the fixed rules apply.
     """
-    rows = stored(spark, measured(docs, keep, lang, source, text), "quality-measures")
     # Written first, so that its true size decides whether the documents must be shuffled to meet it.
-    limits = stored(spark, group_limits(rows), "quality-limits")
+    limits = stored(spark, group_limits(spark, rows), "quality-limits")
     joined = rows.join(limits, ["g_lang", "g_source"], "left")
     inside = reduce(
         lambda a, b: a & b,
@@ -187,10 +189,14 @@ def _judged(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str, so
 
 def judge(spark: SparkSession, docs: DataFrame, keep: list[str], lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
     """The ``keep`` columns with counts, ``base_failed`` and ``kept`` for every row."""
-    judged = _judged(spark, docs, keep, lang, source, text)
+    judged = _judged(spark, stored(spark, measured(docs, keep, lang, source, text), "quality-measures"))
     return judged.select("row.*", *judged.columns[1:])
 
 
 def sound_documents(spark: SparkSession, docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass; all columns stay as they are."""
-    return _judged(spark, docs, docs.columns, lang, source, text).where("kept").select("row.*")
+    """The rows of ``docs`` that pass; all columns stay as they are.
+
+    Texts are measured for the limits and again for the verdicts, which takes less
+    than to write them beside their measures.
+    """
+    return _judged(spark, measured(docs, docs.columns, lang, source, text)).where("kept").select("row.*")

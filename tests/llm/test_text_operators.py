@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkprep.llm import (
     decontaminate,
@@ -22,6 +23,7 @@ from sparkprep.llm import (
     suffix_dedup,
     token_rollup,
 )
+from sparkprep.llm.columns import likely_member
 from sparkprep.llm.tokens import default_tokenizer
 from sparkprep.session import new_run_dir
 
@@ -96,6 +98,22 @@ def test_packing_balances_cost():
     assert max(full) < 1.5 * np.median(full)
 
 
+def test_packing_cuts_only_where_no_sequence_has_room():
+    lengths = [int(n) for n in np.random.default_rng(6).pareto(0.7, 2500) * 60 + 1]
+    room = dict(enumerate(packing.sequence_sizes(sum(lengths))))
+    for doc, start, n, s, _ in packing.place(lengths):
+        whole = min(lengths[doc] - start, packing.MAX_TOKENS)
+        assert n == whole or max(room.values()) == room[s] == n < whole
+        room[s] -= n
+
+
+def test_likely_members_miss_none_and_few_others_pass(spark):
+    ids = spark.range(0, 30_000, 3)
+    passed = likely_member(spark, ids)
+    got = {r.id for r in spark.range(30_000).where(passed(F.col("id"))).collect()}
+    assert got >= set(range(0, 30_000, 3)) and len(got) < 12_500
+
+
 def removed(texts: dict[int, bytes], width: int) -> dict[int, bytes]:
     """Bytes kept when every string of ``width`` bytes that starts twice is cut."""
     seen = Counter(t[i : i + width] for t in texts.values() for i in range(len(t) - width + 1))
@@ -274,6 +292,15 @@ def test_quality_counts_match_a_recount(spark, rows, docs, nothing):
     assert quality_rules.judge(spark, nothing, ["doc_id"]).count() == 0
 
 
+def test_sources_full_of_tables_keep_them(spark):
+    text = lambda i, marks: " ".join(f"w{(i * 7 + k * k) % 9973}" + "x|"[k < marks] for k in range(80))
+    rows = [(i, text(i, 60 if i % 7 == 0 else 0), "en", "tables", "") for i in range(300)]
+    rows += [(i, text(i, 60 if i % 70 == 0 else 0), "en", "prose", "") for i in range(300, 600)]
+    got = by_id(quality_rules.judge(spark, spark.createDataFrame(rows, SCHEMA), ["doc_id"]))
+    assert all(got[i].kept for i in range(300))
+    assert {i for i in range(300, 600) if not got[i].kept} == set(range(350, 600, 70))
+
+
 def test_quality_limits_adapt_to_the_source(spark):
     """Symbols are normal in one made-up source and a fault in the other."""
     table = lambda i: " ".join(f"w{i}x{k} |" for k in range(60))
