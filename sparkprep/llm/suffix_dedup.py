@@ -42,7 +42,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm.columns import stored
+from sparkprep.llm.columns import likely_member, stored, trimmed
 from sparkprep.llm.hashing import chunks, running_hash, stretch_hash
 
 MATCH = 400
@@ -374,30 +374,27 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     found = stored(
         spark,
         texts.select("id", F.col("text").cast("binary").alias("text")).mapInPandas(
-            _anchor_rows, f"id {kind}, context long, at int, first int, n int"
+            trimmed(_anchor_rows), f"id {kind}, context long, at int, first int, n int"
         ),
         "anchors",
     )
     # Written first, so that the join below can split a context that very many documents share.
     twice = stored(spark, found.groupBy("context").agg(F.count("*").alias("c")).where("c > 1"), "repeated-contexts")
+    marked = stored(spark, found.join(twice, "context").select("id", "at", "first", "n", (F.col("c") > MANY).alias("many")), "repeated-anchors")
 
-    def marks_of(contexts: DataFrame) -> DataFrame:
-        marked = found.join(contexts.select("context"), "context")
-        return marked.groupBy("id").agg(F.collect_list(F.struct("at", "first", "n")).alias("marks"))
+    def marked_texts(marked: DataFrame) -> DataFrame:
+        """Texts with the anchors to look at; no other texts are shuffled."""
+        marks = marked.groupBy("id").agg(F.collect_list(F.struct("at", "first", "n")).alias("marks"))
+        has_marks = likely_member(spark, marked.select("id").distinct())
+        return texts.where(has_marks(F.col("id")) & F.col("text").isNotNull()).join(marks, "id").withColumn("text", F.col("text").cast("binary"))
 
-    marks = marks_of(twice.where(F.col("c") <= MANY))
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    runs = (
-        texts.join(marks, "id", "left")
-        .select("id", F.when(F.col("marks").isNotNull(), F.col("text").cast("binary")).alias("text"), "marks")
-        .mapInPandas(_runs(buckets), "bucket int, run binary, settled binary")
-    )
+    runs = marked_texts(marked.where("NOT many")).mapInPandas(trimmed(_runs(buckets)), "bucket int, run binary, settled binary")
     spans = runs.groupBy("bucket").applyInPandas(_merge_bucket, f"id {kind}, start int, end int")
-    many = twice.where(F.col("c") > MANY)
+    many = marked.where("many")
     if not many.isEmpty():
-        marked = texts.where("text IS NOT NULL").select("id", F.col("text").cast("binary").alias("text")).join(marks_of(many), "id")
         fields = f"context long, string long, n int, id {kind}, start int, end int"
-        strings = stored(spark, marked.mapInPandas(_hashed_strings, fields), "hashed-strings")
+        strings = stored(spark, marked_texts(many).mapInPandas(trimmed(_hashed_strings), fields), "hashed-strings")
         # As many rows of a string meet as there are runs.
         shared = (
             strings.where("string IS NOT NULL")
@@ -427,7 +424,11 @@ def _joined(spans: Column) -> Column:
 def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id_col, content, kept, spans`` per row: all bytes, the bytes kept, and the stretches removed."""
     texts = docs.select(docs[id_col].alias("id"), docs[text].alias("text"))
-    spans = repeated_spans(spark, texts)
+    spans = stored(spark, repeated_spans(spark, texts), "repeated-spans")
+    loses = likely_member(spark, spans.select("id").distinct())
+    loses = F.coalesce(loses(F.col("id")), F.lit(False))
+    # Most texts lose nothing and need not be shuffled to learn it.
+    texts = texts.where(loses).join(spans, "id", "left").unionByName(texts.where(~loses).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType)))
     whole = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
     def keep(acc: Column, s: Column) -> Column:
@@ -436,7 +437,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     start = F.struct(F.lit(0).alias("at"), F.lit(b"").alias("out"))
     rest = lambda acc: F.concat(acc["out"], F.substring(whole, acc["at"] + 1, F.octet_length(whole)))
-    return texts.join(spans, "id", "left").select(
+    return texts.select(
         F.col("id").alias(id_col),
         whole.alias("content"),
         F.when(F.col("spans").isNull(), whole).otherwise(F.aggregate("spans", start, keep, rest)).alias("kept"),
