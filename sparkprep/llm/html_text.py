@@ -7,10 +7,12 @@ have the largest sum holds the article.  The least density on the way from it
 up to the body is the threshold; subtrees beside that way which reach it belong
 to the article too.
 
-Parts that are never article text (scripts, forms, menus, adverts, comments and
-the like) are recognised by tag, role, class or id, and left out first.  Forms and
-names can also belong to a wrapper around the whole page, so an element that holds
-the article, or most of the text, stays whatever it is called.
+Elements that never hold article text (scripts, menus, form fields and the like)
+are left out first.  So are forms and elements whose role, class or id names a frame,
+such as an advert.  But names can mislead: an element that holds the article, or most
+of the text, stays whatever it is called, and inside the article only adverts, reader
+comments and the like go by name.  Other named parts stay there if they are as dense
+as the article.
 
 Null and empty pages, and pages without text, give an empty text.  Rows are
 treated one by one, so repeated rows give repeated results.  Markup that is cut
@@ -22,6 +24,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,6 +40,11 @@ FRAME = set(
     "notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus share sharing social related "
     "recommended newsletter subscribe signup popup modal widget footer pagination masthead complementary contentinfo search".split()
 )
+#: Of these, words that mark no article text even inside the article.
+ALIEN = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored cookie cookies consent gdpr breadcrumb breadcrumbs comment "
+    "comments disqus share sharing newsletter subscribe signup popup pagination complementary contentinfo".split()
+)
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -51,7 +59,8 @@ CONTAINERS = set("article body center div form html main section td".split())
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    # Quotes enclose a value only right after its equals sign.
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -70,8 +79,8 @@ def is_outer(tag: str, in_article: bool) -> bool:
     return tag in ("html", "body", "main") or (tag == "article" and not in_article)
 
 
-def named_frame(attributes: str) -> bool:
-    return bool(attributes) and not FRAME.isdisjoint(w.lower() for v in NAMES.findall(attributes) for w in WORD.findall(v))
+def frame_names(attributes: str) -> set[str]:
+    return FRAME.intersection(w.lower() for v in NAMES.findall(attributes) for w in WORD.findall(v)) if attributes else set()
 
 
 class Page:
@@ -79,10 +88,12 @@ class Page:
 
     def __init__(self, source: str):
         self.tag, self.parent, self.dropped = ["#root"], [0], [False]
-        self._frames: set[int] = set()  # forms, and elements named like a frame
+        self.frames: set[int] = set()  # forms, and elements named like a frame
+        self.doubtful: set[int] = set()  # those of them that may belong to an article around them
         self._articles: list[int] = []  # article and main elements that are not named so
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self._open, self._block = [0], 0
+        self._in_article, self._n_open = [False], Counter()
         at = 0
         for m in MARKUP.finditer(source):
             self._text(source[at : m.start()])
@@ -90,7 +101,9 @@ class Page:
             if m[3]:
                 (self._end if m[2] else self._start)(m[3].lower(), m[4])
         self._text(source[at:])
-        if self._frames:
+        # As it was before the frames went.
+        self.whole = self.pieces, self.dropped
+        if self.frames:
             self._drop_frames()
 
     def _drop_frames(self) -> None:
@@ -98,7 +111,7 @@ class Page:
         n = len(self.tag)
         framed, in_link, plain = [False] * n, [False] * n, [0] * n
         for i in range(1, n):
-            framed[i] = framed[self.parent[i]] or i in self._frames
+            framed[i] = framed[self.parent[i]] or i in self.frames
             in_link[i] = in_link[self.parent[i]] or self.tag[i] == "a"
         for node, _, text in self.pieces:
             plain[node] += 0 if in_link[node] else len(text.strip())
@@ -107,13 +120,15 @@ class Page:
         wrappers: set[int] = set()
         articles = [i for i in self._articles if self.tag[i] == "article"]
         if all(framed[i] for i in articles):
-            wrappers = {i for i in self._frames if 2 * plain[i] > plain[0]}
+            wrappers = {i for i in self.frames if 2 * plain[i] > plain[0]}
             at = max(articles or self._articles, key=lambda i: plain[i], default=0)
             while at:
                 wrappers.add(at)
                 at = self.parent[at]
+        self.frames -= wrappers
+        self.dropped = self.dropped.copy()
         for i in range(1, n):
-            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or (i in self._frames and i not in wrappers)
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parent[i]] or i in self.frames
         self.pieces = [p for p in self.pieces if not self.dropped[p[0]]]
 
     def _text(self, raw: str) -> None:
@@ -121,9 +136,12 @@ class Page:
             self.pieces.append((self._open[-1], self._block, html.unescape(raw)))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self._n_open[t] for t in tags):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tag[self._open[depth]]
             if tag in tags:
+                self._n_open.subtract(self.tag[i] for i in self._open[depth:])
                 del self._open[depth:]
                 return
             if tag in within:
@@ -138,18 +156,22 @@ class Page:
         if tag in ENDS:
             self._close(ENDS[tag], SCOPES)
         up = self._open[-1]
-        inside = any(self.tag[i] in ("article", "main") for i in self._open)
+        inside = self._in_article[up]
+        self._in_article.append(inside or tag in ("article", "main"))
         self.tag.append(tag)
         self.parent.append(up)
         self.dropped.append(self.dropped[up] or never_text(tag, attributes, inside))
         if not self.dropped[-1]:
-            named = named_frame(attributes)
+            named = frame_names(attributes)
             if tag == "form" or (named and not is_outer(tag, inside)):
-                self._frames.add(len(self.tag) - 1)
+                self.frames.add(len(self.tag) - 1)
+                if tag != "form" and named.isdisjoint(ALIEN):
+                    self.doubtful.add(len(self.tag) - 1)
             elif tag in ("article", "main") and not named:
                 self._articles.append(len(self.tag) - 1)
         if tag not in VOID and not attributes.endswith("/"):
             self._open.append(len(self.tag) - 1)
+            self._n_open[tag] += 1
 
     def _end(self, tag: str, _: str) -> None:
         if tag in BLOCKS:
@@ -159,14 +181,14 @@ class Page:
             self._close({tag}, BLOCKS)
 
 
-def densities(page: Page) -> list[float]:
-    """Composite text density of every element."""
+def densities(page: Page, pieces: list[tuple[int, int, str]], dropped: list[bool]) -> list[float]:
+    """Composite text density of every element, from the pieces of text and elements not dropped."""
     n = len(page.tag)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
     for i in range(1, n):
         in_link[i] = page.tag[i] == "a" or in_link[page.parent[i]]
-    for node, _, text in page.pieces:
+    for node, _, text in pieces:
         size = len(text.strip())
         chars[node] += size
         link_chars[node] += size * in_link[node]
@@ -174,7 +196,7 @@ def densities(page: Page) -> list[float]:
         up = page.parent[i]
         chars[up] += chars[i]
         link_chars[up] += link_chars[i]
-        if not page.dropped[i]:
+        if not dropped[i]:
             tags[up] += tags[i] + 1
             links[up] += links[i] + (page.tag[i] == "a")
     whole = link_chars[0] / max(1, chars[0])
@@ -195,7 +217,7 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = Page(source)
-    density = densities(page)
+    density = densities(page, page.pieces, page.dropped)
     total = [0.0] * len(density)
     for i in range(len(density) - 1, 0, -1):
         total[page.parent[i]] += density[i]
@@ -205,10 +227,6 @@ def main_text(source: str | None) -> str:
     way = [best]
     while way[-1] and page.tag[way[-1]] != "body":
         way.append(page.parent[way[-1]])
-    for i, node in enumerate(way):
-        if page.tag[node] in ("article", "main"):
-            best, way = node, way[i:]
-            break
     threshold = min(density[i] for i in way)
     on_way = set(way)
     kept = [False] * len(density)
@@ -217,8 +235,16 @@ def main_text(source: str | None) -> str:
         beside = up in on_way and i not in on_way and density[i] >= threshold
         heading = up in on_way and page.tag[i] == "h1"
         kept[i] = i == best or (i > 0 and kept[up]) or beside or heading
+    pieces = page.pieces
+    if page.doubtful:
+        present = [k and not d for k, d in zip(kept, page.dropped)]
+        framed = densities(page, *page.whole)
+        for i in range(1, len(density)):
+            if page.dropped[i] and present[page.parent[i]]:
+                kept[i] = present[i] = i not in page.frames or (i in page.doubtful and framed[i] >= threshold)
+        pieces = [p for p in page.whole[0] if present[p[0]] or not page.dropped[p[0]]]
     blocks: dict[int, list[str]] = {}
-    for node, block, text in page.pieces:
+    for node, block, text in pieces:
         # Text of the elements on the way is loose article text between its blocks.
         if kept[node] or node in on_way:
             blocks.setdefault(block, []).append(text)

@@ -443,3 +443,27 @@ def test_similarity_takes_other_widths_and_limits(spark, rows, monkeypatch):
         monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", most)
         got = by_id(jaccard_join.similar_components(spark, spark.createDataFrame(rows, SCHEMA), width=5, percent=80))
         assert {k: r.component_id for k, r in got.items()} == want
+
+
+def test_density_alone_finds_the_article(monkeypatch):
+    """A made-up page whose elements tell nothing by tag or name."""
+    text = ["The first paragraph of the story, long enough to stand out.", "A second one, with a <a href=1>link</a> in its midst and more words after it.", "And the end."]
+    links = "".join(f"<div><a href={i}>Go to page {i}</a></div>" for i in range(9))
+    story = "".join(f"<p>{t}</p>" for t in text)
+    page = f"<body><div><div>{links}</div><div>{story}</div><div>{links}</div></div></body>"
+    want = "\n\n".join(re.sub("<.*?>", "", t) for t in text)
+    assert html_text.main_text(page) == want
+    monkeypatch.setattr(html_text, "densities", lambda page, *_: [1.0] * len(page.tag))
+    assert html_text.main_text(page) != want
+
+
+def test_page_markup_is_read_as_browsers_read_it(spark, nothing):
+    paragraphs = "<p>One one one.</p><p data-x=don't title='a > b'>Two two two.</p><p>Three isn't two.</p>"
+    assert html_text.main_text(f"<body><article>{paragraphs}</article></body>") == "One one one.\n\nTwo two two.\n\nThree isn't two."
+    named = "<p>The club was founded in the spring.</p><div class=social-history><p>Its members met in taverns at first.</p></div>"
+    page = f"<body><article>{named}<div class=comments><p>I was there too, it was great fun.</p></div></article></body>"
+    assert html_text.main_text(page) == "The club was founded in the spring.\n\nIts members met in taverns at first."
+    # Very deep and very long pages take time in proportion.
+    assert html_text.main_text("<div>" * 100_000 + "x" + "</section>" * 100_000) == "x"
+    assert html_text.main_text("<body>" + "<p>word</p>" * 100_000).count("word") == 100_000
+    assert html_text.extract_text(nothing, ["doc_id"], "text").count() == 0
