@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkprep.llm.columns import trimmed
 from sparkprep.llm.hashing import chunks, mix
 
 #: Labelled documents of each language to learn from, at most.
@@ -39,7 +40,6 @@ TEXT_CHUNK = 3_000_000
 UNKNOWN = "und"
 
 LETTERS = re.compile(r"[^\W\d_]+")
-_WIDTH = 24
 
 
 @dataclass
@@ -50,41 +50,37 @@ class Model:
     moves: np.ndarray  # languages x languages
 
 
-def _codes(words: list[str]) -> np.ndarray:
-    """Letters of each word as numbers, between a start and an end mark."""
-    out = np.zeros((len(words), _WIDTH + 2), np.uint64)
-    out[:, 0] = 1
-    out[:, 1:-1] = np.array(words, f"U{_WIDTH}").view(np.uint32).reshape(len(words), _WIDTH)
-    length = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _WIDTH)
-    out[np.arange(len(words)), length + 1] = 2
-    return out
+def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Letters of all words as numbers, each word between a start and an end mark, and where each ends."""
+    marked = "\x01" + "\x02\x01".join(words) + "\x02" if words else ""
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 2)
+    return np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64), ends
 
 
 def features(words: list[str], lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(word number, feature)`` of all features: n-grams, among them affixes, and lexicon entries."""
-    codes = _codes(words)
+    codes, ends = _codes(words)
+    word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
     rows, found = [], []
-    gram = np.zeros_like(codes)
-    for n in (1, 2, 3, 4):
-        width = codes.shape[1] - n + 1
-        gram = mix(gram[:, :width] ^ codes[:, n - 1 :]) if n > 1 else mix(codes)
-        if n == 1:
-            continue
-        row, col = np.nonzero(codes[:, n - 1 :])
-        rows.append(row)
-        found.append((gram[row, col] + np.uint64(n)) % np.uint64(FEATURES - 1) + np.uint64(1))
-    whole = word_hashes(codes)
+    gram = mix(codes)
+    for n in (2, 3, 4):
+        gram = mix(gram[: max(0, len(codes) - n + 1)] ^ codes[n - 1 :])
+        inside = np.flatnonzero(word[: len(gram)] == word[n - 1 :])
+        rows.append(word[inside])
+        found.append((gram[inside] + np.uint64(n)) % np.uint64(FEATURES - 1) + np.uint64(1))
+    whole = word_hashes(words)
     known = np.flatnonzero(np.isin(whole, lexicon))
     rows.append(known)
     found.append(mix(whole[known]) % np.uint64(FEATURES - 1) + np.uint64(1))
     return np.concatenate(rows), np.concatenate(found).astype(np.int64)
 
 
-def word_hashes(codes: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(codes), np.uint64)
-    for c in codes.T:
-        out = mix(out ^ c)
-    return out
+def word_hashes(words: list[str]) -> np.ndarray:
+    codes, ends = _codes(words)
+    # A place of its own for every letter, so that order counts.
+    place = np.arange(len(codes)) - np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)) if len(words) else ends
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes + (place.astype(np.uint64) << np.uint64(32))), dtype=np.uint64)])
+    return np.diff(sums[np.concatenate([[0], ends])])
 
 
 def scores(words: list[str], model: Model) -> np.ndarray:
@@ -134,7 +130,7 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Model:
     words = [w for ws, _ in pieces for w in ws]
     gold = np.repeat([k for _, k in pieces], [len(ws) for ws, _ in pieces])
     number, names = pd.factorize(np.array(words, object))
-    hashes = word_hashes(_codes(list(names)))
+    hashes = word_hashes(list(names))
     frequent = np.argsort(-np.bincount(number), kind="stable")[:LEXICON_WORDS]
     model = Model(languages, np.sort(hashes[frequent]), np.zeros((FEATURES, len(languages))), np.zeros((len(languages),) * 2))
 
@@ -221,4 +217,4 @@ def identify(spark: SparkSession, docs: DataFrame, learn_from: Column, keep: lis
         return rows.drop("text").select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = train([r["text"] for r in worded], [r["lang"] for r in worded])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInPandas(_predict(model), f"{fields}, lang_pred string, score double")
+    return rows.mapInPandas(trimmed(_predict(model)), f"{fields}, lang_pred string, score double")

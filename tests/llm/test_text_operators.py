@@ -195,6 +195,18 @@ def test_language_model_labels_held_out_texts(spark, small_dir):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_words_are_read_to_their_last_letter(spark, nothing):
+    long = "x" * 40
+    names = [long + "a", long + "b", "a", "ab", "ba"]
+    none = np.zeros(0, np.uint64)
+    word, feature = language_crf.features(names, none)
+    own = [Counter(feature[word == i].tolist()) for i in range(len(names))]
+    assert own == [Counter(language_crf.features([w], none)[1].tolist()) for w in names]
+    assert own[0] != own[1] and sum(own[0].values()) == 42 + 41 + 40
+    assert len(set(language_crf.word_hashes(names).tolist())) == len(names)
+    assert language_crf.identify(spark, nothing, F.lit(True), ["doc_id"]).count() == 0
+
+
 def test_rare_languages_are_learned(spark, monkeypatch):
     """Two made-up languages with letters of their own; one has 3 of 403 documents."""
     from pyspark.sql import functions as F
