@@ -15,18 +15,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.temporal import strip_space
 from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources import fs
 from sparkprep.sources.files import read_csv, write_dataset, write_then_read
-from sparkprep.sources.lines import data_lines, parse_lines
+from sparkprep.sources.lines import parse_lines
 
 CREDIT_FIELDS = ["id_title", "ordering", "imdb_name_id", "category", "job", "characters"]
 CREDIT_SCHEMA = ", ".join(f"{c} string" for c in CREDIT_FIELDS)
-TYPED_CREDIT_SCHEMA = CREDIT_SCHEMA.replace("ordering string", "ordering int")
+QUARANTINE_FIELDS = ["file_name", "line_no", "line", "reason"]
 CAST_CATEGORIES = ["actor", "actress", "self"]
 
 
@@ -171,36 +171,40 @@ def inline_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- typed load with quarantine ---------------------------------------------------
 
 
-def quarantine_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split credit lines into typed good rows and bad lines with a reason."""
-    parsed = parse_credit_lines(lines)
-    ordering = strip_space("ordering")
-    ordering_ok = F.col("ordering").isNull() | (
-        ordering.rlike(r"^[+-]?\d+$") & ordering.try_cast("int").isNotNull()
+def typed_credits(lines: DataFrame) -> DataFrame:
+    """Every data line as a record with an integer ``ordering``; bad ones have a ``reason``."""
+    text = strip_space("ordering")
+    number = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
+    wrong_type = F.col("ordering").isNotNull() & number.isNull()
+    reason = F.when(~F.col("well_formed"), "field_count").when(wrong_type, "ordering_type")
+    return parse_credit_lines(lines).withColumn("reason", reason).withColumn("ordering", number)
+
+
+def load_typed_credits(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write good records and bad lines to two tables below ``root``, and return both.
+
+    Each line is read and parsed once: one write deals the rows into both tables.  An
+    error tells if they do not hold as many rows together as there were data lines.
+    """
+    good = F.col("reason").isNull()
+    rows = typed_credits(lines).select(
+        F.when(good, "credits").otherwise("quarantine").alias("table"),
+        *[F.when(good, F.col(c)).alias(c) for c in CREDIT_FIELDS],
+        *[F.when(~good, F.col(c)).alias(c) for c in QUARANTINE_FIELDS],
     )
-    reason = F.when(~F.col("well_formed"), F.lit("field_count")).when(~ordering_ok, F.lit("ordering_type"))
-    tagged = parsed.withColumn("reason", reason)
-    good = tagged.where(F.col("reason").isNull()).select(
-        "id_title", ordering.cast("int").alias("ordering"), "imdb_name_id", "category", "job", "characters"
+    seen = Observation()
+    write_dataset(rows.observe(seen, F.count(F.lit(1)).alias("n")), root, partition_by=["table"])
+    written = lines.sparkSession.read.schema(rows.schema).parquet(root)
+    n_written = written.count()
+    if n_written != seen.get["n"]:
+        raise RuntimeError(f"{n_written} rows in both tables != {seen.get['n']} data lines")
+    return (
+        written.where(F.col("table") == "credits").select(*CREDIT_FIELDS),
+        written.where(F.col("table") == "quarantine").select(*QUARANTINE_FIELDS),
     )
-    bad = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return good, bad
 
 
 def credits_typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed credits to one table, every bad line with its reason to a quarantine.
-
-    Both are written as Parquet; the job then checks that good plus bad rows
-    equal the data lines and returns the quarantine.
-    """
-    prepare(spark)
-    lines = read_table(spark, data_dir, "credit_lines")
-    good, bad = quarantine_split(lines)
-    root = new_run_dir(spark, "credits_typed")
-    good_rows = write_then_read(good, f"{root}/good")
-    bad_rows = write_then_read(bad, f"{root}/quarantine")
-    n_data = data_lines(lines).count()
-    n_good, n_bad = good_rows.count(), bad_rows.count()
-    if n_good + n_bad != n_data:
-        raise RuntimeError(f"{n_good} good + {n_bad} bad rows != {n_data} data lines")
-    return bad_rows
+    """Typed credits to one table, every bad line with its reason to a quarantine, which is returned."""
+    lines = read_table(prepare(spark), data_dir, "credit_lines")
+    return load_typed_credits(lines, new_run_dir(spark, "credits_typed"))[1]

@@ -54,15 +54,31 @@ def test_line_parse_matches_python_csv(spark, credit_dir):
     assert bad == Counter((f, n) for f, n, v in want if v is None)
 
 
-def test_quarantine_accounts_for_every_line(spark, credit_dir):
+def test_quarantine_accounts_for_every_line(spark, credit_dir, tmp_path):
     lines = spark.read.parquet(f"{credit_dir}/credit_lines.parquet")
-    good, bad = C.quarantine_split(lines)
+    good, bad = C.load_typed_credits(lines, str(tmp_path / "typed"))
     _, want = python_records(credit_dir)
     assert good.count() + bad.count() == len(want)
     reasons = Counter(r.reason for r in bad.collect())
     assert reasons["field_count"] == sum(1 for *_, v in want if v is None)
     assert set(reasons) <= {"field_count", "ordering_type"}
     assert good.schema["ordering"].dataType.simpleString() == "int"
+    kept = Counter(tuple(v[:1] + v[2:]) for *_, v in want if v is not None)
+    assert not Counter(tuple(r) for r in good.drop("ordering").collect()) - kept
+
+
+def test_lines_that_are_all_good_or_none_fill_one_table(spark, tmp_path):
+    schema = "file_name string, line_no int, line string"
+    # Made-up credit lines: a header, a blank line, and orderings that are or are not integers.
+    lines = {"good": ["h", "t1,  7,n1,actor,,", "t1,,n1,actor,,", " "], "bad": ["h", "t1,7.0,n1,actor,,", "t1,99999999999,n1,actor,,", "t1"], "none": []}
+    found = {}
+    for name, texts in lines.items():
+        rows = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(texts, 1)], schema)
+        good, bad = C.load_typed_credits(rows, str(tmp_path / name))
+        found[name] = sorted(r.ordering or 0 for r in good.collect()), sorted((r.line_no, r.reason) for r in bad.collect())
+    assert found == {
+        "good": ([0, 7], []), "bad": ([], [(2, "ordering_type"), (3, "ordering_type"), (4, "field_count")]), "none": ([], []),
+    }
 
 
 def _write_files(root, files: dict[str, list[str]]):
