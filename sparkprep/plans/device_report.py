@@ -10,6 +10,8 @@ from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources.files import write_then_read
 
 DAY_SECONDS = 86_400
+#: Silent days are made in blocks, so that a device with one date far off needs no long array.
+BLOCK_DAYS = 1000
 
 
 def _activity(events: DataFrame) -> DataFrame:
@@ -63,7 +65,11 @@ def daily_report(spark: SparkSession, lines: DataFrame) -> DataFrame:
     open_seconds = before_first + F.coalesce("open_between", F.lit(0)) + after_last
 
     until = F.coalesce(F.col("next_day") - 1, F.col("day"))
-    filled = days.select("*", stays_open.alias("stays_open"), open_seconds.alias("open_seconds"), F.explode(F.sequence("day", until)).alias("on"))
+    blocks = days.select(
+        "*", stays_open.alias("stays_open"), open_seconds.alias("open_seconds"), until.alias("until"),
+        F.explode(F.sequence("day", until, F.lit(BLOCK_DAYS).cast("bigint"))).alias("block"),
+    )
+    filled = blocks.select("*", F.explode(F.sequence("block", F.least("until", F.col("block") + BLOCK_DAYS - 1))).alias("on"))
     active = F.col("on") == F.col("day")
     return filled.select(
         "device_id",

@@ -62,6 +62,15 @@ def test_report_matches_a_walk_through_all_events(spark, n, seed):
     assert sorted(rounded, key=lambda r: r[:2]) == list(expected(events))
 
 
+def test_long_silences_are_filled_day_by_day(spark):
+    # The last of these made-up events has its time far off.
+    times = {1: ("open", 5), 2: ("ping", 2500 * DAY), 3: ("ping", 1_000_000 * DAY + 9)}
+    events = [{"event_id": i, "device_id": "a", "action": action, "time": time} for i, (action, time) in times.items()]
+    report = device_report.daily_report(spark, as_lines(spark, events))
+    got = report.selectExpr("count(*)", "count(DISTINCT day)", "sum(n_events)", "sum(open_seconds)").first()
+    assert tuple(got) == (1_000_001, 1_000_001, 3, 1_000_000 * DAY + 4)
+
+
 def test_no_lines_give_no_report(spark):
     assert device_report.daily_report(spark, as_lines(spark, [])).count() == 0
 
