@@ -10,6 +10,7 @@ from sparkprep.session import new_run_dir, prepare, read_table
 from sparkprep.sources.files import write_then_read
 
 DAY_SECONDS = 86_400
+HOUR_SECONDS = 3600
 #: Silent days are made in blocks, so that a device with one date far off needs no long array.
 BLOCK_DAYS = 1000
 
@@ -26,17 +27,29 @@ def _activity(events: DataFrame) -> DataFrame:
     )
 
 
+def _merged(spells: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Unite a key's spells, which follow each other in ``order``, with the time open between them."""
+    until_next = F.lead("first_switch").over(Window.partitionBy(*keys).orderBy(*order)) - F.col("last_switch")
+    gap = F.when(F.col("left_open"), F.coalesce(until_next, F.lit(0))).otherwise(0)
+    return spells.withColumn("open_between", F.col("open_between") + gap).groupBy(*keys).agg(
+        F.min("first_switch").alias("first_switch"),
+        F.max("last_switch").alias("last_switch"),
+        F.max_by("left_open", F.struct(*order)).alias("left_open"),
+        F.sum("open_between").alias("open_between"),
+    )
+
+
 def _switches(events: DataFrame) -> DataFrame:
-    """First and last open or close of each device and day, and the seconds open between them."""
-    in_order = Window.partitionBy(*DAY).orderBy("time", "event_id")
-    switches = events.where(F.col("action").isin("open", "close")).select(*DAY, "time", "event_id", "action")
-    until_next = F.when(F.col("action") == "open", F.lead("time").over(in_order) - F.col("time"))
-    return switches.withColumn("open_for", until_next).groupBy(*DAY).agg(
-        F.min("time").alias("first_switch"),
-        F.max("time").alias("last_switch"),
-        (F.max_by("action", F.struct("time", "event_id")) == "open").alias("left_open"),
-        F.coalesce(F.sum("open_for"), F.lit(0)).alias("open_between"),
+    """First and last open or close of each device and day, and the seconds open between them.
+
+    Only the switches of one hour are ordered in one task; a day unites 24 hours at most.
+    """
+    single = events.where(F.col("action").isin("open", "close")).select(
+        *DAY, F.floor(F.col("time") / HOUR_SECONDS).alias("hour"), "time", "event_id",
+        F.col("time").alias("first_switch"), F.col("time").alias("last_switch"),
+        (F.col("action") == "open").alias("left_open"), F.lit(0).cast("bigint").alias("open_between"),
     )
+    return _merged(_merged(single, [*DAY, "hour"], ["time", "event_id"]), DAY, ["hour"])
 
 
 def daily_report(spark: SparkSession, lines: DataFrame) -> DataFrame:
