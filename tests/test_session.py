@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from sparkprep.session import new_run_dir, scratch_dir
+from sparkprep.session import TASK_BYTES, new_run_dir, prepare, scratch_dir
 
 
 def test_scratch_dir_is_the_configured_checkpoint_folder(spark):
@@ -25,3 +25,15 @@ def test_cluster_session_without_shared_folder_is_refused():
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(sparkContext=sc))
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"])
+def test_tasks_are_kept_small(spark, setting):
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "128m")
+        assert int(prepare(spark).conf.get(setting)) == TASK_BYTES
+        spark.conf.set(setting, "1m")
+        assert prepare(spark).conf.get(setting) == "1m"
+    finally:
+        spark.conf.set(setting, before)
