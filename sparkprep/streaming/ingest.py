events_ingest_reconcile: decode file paths once per file, not once per line

Symptom: comparing landed lines with loaded rows took more CPU than loading them, though it only counts.
Evidence: both counts decoded and matched the file's path again for every line, and the blank-line test rewrote the whole line; over 1.1 million lines in 1,869 files, counting landed lines was the costliest stage (8 CPU seconds).
Fix: count by the recorded file address first, then decode the path of each file and add up; a line counts as soon as one character is not white space.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1762 -> 983 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 136 -> 137 MB; at 6 GB of input CPU 4562 -> 2987 s, shuffle 3.49 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 24.13 -> 24.13 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 137 MB; with hot keys, at 1 GB of input CPU 1303 -> 955 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 137 MB.

@@ -230,17 +230,24 @@ def landed_line_counts(spark: SparkSession, source: str) -> DataFrame:
     give a scan no rows, so the names come from the file list that Spark's scan makes.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(source)
-    filled = F.when(F.regexp_replace("value", r"\s", "") != "", 1)
-    counts = lines.select(F.col("_metadata.file_path").alias("file"), filled.alias("filled"))
-    files = spark.createDataFrame([(f,) for f in lines.inputFiles()], "file string").withColumn("filled", F.lit(None).cast("int"))
-    return counts.unionAll(files).groupBy(relative_path(F.col("file"), source).alias("file_path")).agg(F.count("filled").alias("n_landed"))
+    filled = F.count_if(F.col("value").rlike(r"\S"))
+    counts = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(filled.alias("n"))
+    files = spark.createDataFrame([(f, 0) for f in lines.inputFiles()], "file string, n bigint")
+    return _per_path(counts.unionAll(files), source, "n_landed")
 
 
 def loaded_row_counts(table: DataFrame, source: str) -> DataFrame:
     """Rows per source file recorded in an ingested table."""
-    return table.groupBy(relative_path(F.col(SOURCE_FILE), source).alias("file_path")).agg(
-        F.count(F.lit(1)).alias("n_loaded")
-    )
+    counts = table.groupBy(F.col(SOURCE_FILE).alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    return _per_path(counts, source, "n_loaded")
+
+
+def _per_path(counts: DataFrame, source: str, name: str) -> DataFrame:
+    """Counts ``n`` per file URI, summed by relative path.
+
+    Counting by URI first means that each path is decoded once per file instead of once per line.
+    """
+    return counts.groupBy(relative_path(F.col("file"), source).alias("file_path")).agg(F.sum("n").alias(name))
 
 
 def reconcile(spark: SparkSession, source: str, table: DataFrame) -> DataFrame:
